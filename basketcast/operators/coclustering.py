@@ -20,12 +20,18 @@ the kept ratings plus literals.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcast.session import checkpoint_dir
+from basketcast.functions.literals import double_array, nested_double_array, sql_double, string_array, string_map
+
+
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class CoclusterModel:
@@ -44,11 +50,16 @@ class CoclusterModel:
     rounds: int
 
 
-def _map_lit(d: dict, value) -> Column:
-    items = []
-    for k_, v in sorted(d.items()):
-        items += [F.lit(k_), value(v)]
-    return F.create_map(*items)
+def _double_map(d: dict[str, float]) -> Column:
+    return F.expr(string_map(d, sql_double))
+
+
+def _int_map(d: dict[str, int]) -> Column:
+    return F.expr(string_map(d, lambda v: str(int(v))))
+
+
+def _array_map(d: dict[str, list[float]]) -> Column:
+    return F.expr(string_map(d, double_array))
 
 
 def _means(stats: dict[tuple[str, int], tuple[int, float]], item_cluster: dict[str, int], ku: int, ki: int, gmean: float):
@@ -72,24 +83,34 @@ def _user_step_params(co, cu, ci, item_mean, item_cluster, ku):
     return list(cu), terms
 
 
-def _user_cluster_expr(rate: Column, umean: Column, product: Column, offsets: list[float], terms: dict[str, list[float]], over: Window | None):
-    """Per-row squared errors for each customer cluster, summed per customer, then argmin."""
-    tmap = _map_lit(terms, lambda v: F.array(*[F.lit(float(x)) for x in v]))
-    t = F.element_at(tmap, product)
+def _user_cluster_expr(rate: Column, umean: Column, terms: Column, offsets: list[float], over: Window | None):
+    """Per-row squared errors for each customer cluster, summed per customer, then argmin.
+
+    ``terms`` holds, per row, the product's part of the estimate for every customer
+    cluster; ``offsets`` are the customer-cluster means.
+    """
+    offs = F.expr(double_array(offsets))
     errs = []
-    for g, off in enumerate(offsets):
-        e = F.pow(rate - (umean - F.lit(float(off)) + t[g]), 2)
+    for g in range(len(offsets)):
+        e = F.pow(rate - (umean - offs[g] + terms[g]), 2)
         errs.append(F.round(F.sum(e).over(over) if over is not None else F.sum(e), 9))
     arr = F.array(*errs)
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
+def _product_params(spark, terms: dict[str, list[float]], item_mean: dict[str, float]) -> DataFrame:
+    """Per-product parameters of one round as a small table (at most the universe size)."""
+    rows = [(p, [float(x) for x in terms[p]], float(item_mean[p])) for p in sorted(item_mean)]
+    return F.broadcast(spark.createDataFrame(rows, "product_code string, terms array<double>, imean double"))
+
+
 def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rounds: int = 20, seed: int = 0) -> tuple[CoclusterModel, DataFrame]:
     """Fit the co-clustering on (customer_id, product_code, rate) rows.
 
     Returns the model and the kept ratings table (customer_id, product_code, rate, umean),
-    partitioned by customer, which the caller should unpersist when done.
+    partitioned by customer and checkpointed, so every round plans against a short lineage.
     """
+    spark = ratings.sparkSession
     items = ratings.groupBy("product_code").agg(F.avg("rate").alias("imean"))
     items = items.withColumn("h0", F.pmod(F.xxhash64(F.lit(seed), F.col("product_code")), F.lit(k_items)).cast("int"))
     item_rows = items.collect()  # at most the universe size
@@ -102,8 +123,9 @@ def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rou
         .repartition("customer_id")
         .sortWithinPartitions("customer_id")
         .withColumn("umean", F.avg("rate").over(by_customer))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    checkpoint_dir(ratings.sparkSession)
+    kept = kept.checkpoint()
     g0 = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), F.lit(k_users)).cast("int")
     first = kept.groupBy("product_code", g0.alias("g")).agg(F.count(F.lit(1)).alias("n"), F.sum("rate").alias("s"))
     rows = first.collect()
@@ -117,16 +139,16 @@ def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rou
     for _ in range(rounds):
         co, cu, ci = _means(stats, item_cluster, k_users, k_items, gmean)
         offsets, terms = _user_step_params(co, cu, ci, item_mean, item_cluster, k_users)
-        g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("product_code"), offsets, terms, by_customer)
-        imean_map = _map_lit(item_mean, lambda v: F.lit(float(v)))
-        cu_arr = F.array(*[F.lit(float(x)) for x in cu])
-        step = kept.withColumn("g", g).withColumn(
-            "a", F.col("rate") - F.col("umean") + F.element_at(cu_arr, F.col("g") + 1) - F.element_at(imean_map, F.col("product_code"))
-        )
+        g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("terms"), offsets, by_customer)
+        cu_arr = F.expr(double_array(cu))
+        step = kept.join(_product_params(spark, terms, item_mean), "product_code").select(
+            "product_code", "rate", "umean", "imean", g.alias("g")
+        ).withColumn("a", F.col("rate") - F.col("umean") + F.element_at(cu_arr, F.col("g") + 1) - F.col("imean"))
         agg = step.groupBy("product_code", "g").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rate").alias("s"), F.sum("a").alias("s1"), F.sum(F.col("a") * F.col("a")).alias("s2")
         ).collect()
         done += 1
+        log.debug("co-clustering round %d", done)
         new_cluster = {}
         per_product: dict[str, list] = {}
         for r in agg:
@@ -162,8 +184,9 @@ def customer_clusters(model: CoclusterModel, kept: DataFrame) -> DataFrame:
 
     The rated-product list holds at most the universe size entries.
     """
-    g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("product_code"), model.user_offsets, model.user_terms, None)
-    return kept.groupBy("customer_id").agg(
+    g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("terms"), model.user_offsets, None)
+    params = _product_params(kept.sparkSession, model.user_terms, model.item_mean)
+    return kept.join(params, "product_code").groupBy("customer_id").agg(
         g.alias("customer_cluster"),
         F.first("umean").alias("umean"),
         F.collect_list("product_code").alias("rated"),
@@ -177,11 +200,11 @@ def product_clusters_of(model: CoclusterModel, spark) -> DataFrame:
 
 def estimate(model: CoclusterModel, customer_cluster: Column, umean: Column, product: Column) -> Column:
     """Clipped estimate of a (customer, product) rating from the fitted means."""
-    h = F.element_at(_map_lit(model.item_cluster, lambda v: F.lit(int(v))), product)
-    imean = F.element_at(_map_lit(model.item_mean, lambda v: F.lit(float(v))), product)
-    co = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in model.cocluster_mean])
-    cu = F.array(*[F.lit(float(x)) for x in model.user_cluster_mean])
-    ci = F.array(*[F.lit(float(x)) for x in model.item_cluster_mean])
+    h = F.element_at(_int_map(model.item_cluster), product)
+    imean = F.element_at(_double_map(model.item_mean), product)
+    co = F.expr(nested_double_array(model.cocluster_mean))
+    cu = F.expr(double_array(model.user_cluster_mean))
+    ci = F.expr(double_array(model.item_cluster_mean))
     raw = (
         F.element_at(F.element_at(co, customer_cluster + 1), h + 1)
         + (umean - F.element_at(cu, customer_cluster + 1))
@@ -196,8 +219,8 @@ def candidate_estimates(model: CoclusterModel, clusters: DataFrame) -> DataFrame
     Candidates come from exploding, per customer, the rated products the customer has not
     rated (at most the universe size), so no cross or anti join is needed.
     """
-    products = F.array(*[F.lit(p) for p in sorted(model.item_mean)])
-    h = F.element_at(_map_lit(model.item_cluster, lambda v: F.lit(int(v))), F.col("product_code"))
+    products = F.expr(string_array(sorted(model.item_mean)))
+    h = F.element_at(_int_map(model.item_cluster), F.col("product_code"))
     return (
         clusters.select("customer_id", "customer_cluster", "umean", F.explode(F.array_except(products, F.col("rated"))).alias("product_code"))
         .select(

@@ -11,22 +11,29 @@ clusters come out.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcast.session import checkpoint_dir
+from basketcast.functions.literals import double_array, nested_double_array, quoted, sql_string, view_name
+
 MAX_STEPS = 300
 
 
 # ---------------------------------------------------------------- one-dimensional fits
 
 
+def _doubles(xs: list[float]) -> Column:
+    """An array literal, parsed from SQL text in one call."""
+    return F.expr(double_array(xs))
+
+
 def _nearest_1d(value: Column, centres: list[float]) -> Column:
     """Index of the nearest of ascending centres; a value midway goes to the lower one."""
-    idx = F.lit(0)
-    for lo, hi in zip(centres, centres[1:]):
-        idx = idx + (value > F.lit((lo + hi) / 2.0)).cast("int")
-    return idx
+    if len(centres) < 2:
+        return F.lit(0)
+    mids = _doubles([(lo + hi) / 2.0 for lo, hi in zip(centres, centres[1:])])
+    return F.size(F.filter(mids, lambda m: value > m))
 
 
 def fit_kmeans_1d(values: DataFrame, measures: list[str], k: int = 3, max_steps: int = MAX_STEPS) -> dict[str, list[float]]:
@@ -40,11 +47,8 @@ def fit_kmeans_1d(values: DataFrame, measures: list[str], k: int = 3, max_steps:
         part = values.groupBy(F.col(m).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
         part = part.where(F.col("v").isNotNull()).select(F.lit(m).alias("measure"), "v", "w")
         hist = part if hist is None else hist.unionByName(part)
-    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _lloyd_1d(hist, measures, k, max_steps)
-    finally:
-        hist.unpersist()
+    checkpoint_dir(values.sparkSession)
+    return _lloyd_1d(hist.checkpoint(), measures, k, max_steps)
 
 
 def _initial_centres_1d(hist: DataFrame, measures: list[str], k: int) -> dict[str, list[float]]:
@@ -68,40 +72,45 @@ def _initial_centres_1d(hist: DataFrame, measures: list[str], k: int) -> dict[st
     return out
 
 
-def _assign_1d(hist: DataFrame, centres: dict[str, list[float]]) -> Column:
-    expr = None
+def _assign_1d_sql(centres: dict[str, list[float]]) -> str:
+    branches = []
     for m, cs in centres.items():
-        if not cs:
-            continue
-        branch = _nearest_1d(F.col("v"), cs)
-        expr = F.when(F.col("measure") == m, branch) if expr is None else expr.when(F.col("measure") == m, branch)
-    return expr
+        if len(cs) >= 2:
+            mids = [(lo + hi) / 2.0 for lo, hi in zip(cs, cs[1:])]
+            branches.append(f"WHEN measure = {sql_string(m)} THEN size(filter({double_array(mids)}, x -> v > x))")
+    return "CASE " + " ".join(branches) + " ELSE 0 END" if branches else "0"
 
 
 def _lloyd_1d(hist: DataFrame, measures: list[str], k: int, max_steps: int) -> dict[str, list[float]]:
-    centres = _initial_centres_1d(hist, measures, k)
-    previous = None
-    for _ in range(max_steps):
-        assigned = hist.withColumn("c", _assign_1d(hist, centres))
-        stats = assigned.groupBy("measure", "c").agg(
-            F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("v")).alias("swv")
-        ).collect()
-        by_measure: dict[str, dict[int, tuple[int, float]]] = {}
-        for r in stats:
-            by_measure.setdefault(r["measure"], {})[r["c"]] = (r["sw"], r["swv"])
-        snapshot = {m: tuple(sorted(d.items())) for m, d in by_measure.items()}
-        if snapshot == previous:
-            break
-        previous = snapshot
-        new = {}
-        for m, cs in centres.items():
-            d = by_measure.get(m, {})
-            means = [d[i][1] / d[i][0] if i in d else None for i in range(len(cs))]
-            if any(x is None for x in means):
-                means = _refill_empty_1d(hist, m, cs, means)
-            new[m] = sorted(means)
-        centres = new
-    return centres
+    spark = hist.sparkSession
+    view = view_name("kmeans_values")
+    hist.createOrReplaceTempView(view)
+    try:
+        centres = _initial_centres_1d(hist, measures, k)
+        previous = None
+        for _ in range(max_steps):
+            stats = spark.sql(
+                f"SELECT measure, c, sum(w) AS sw, sum(w * v) AS swv "
+                f"FROM (SELECT measure, v, w, {_assign_1d_sql(centres)} AS c FROM {view}) GROUP BY measure, c"
+            ).collect()
+            by_measure: dict[str, dict[int, tuple[int, float]]] = {}
+            for r in stats:
+                by_measure.setdefault(r["measure"], {})[r["c"]] = (r["sw"], r["swv"])
+            snapshot = {m: tuple(sorted(d.items())) for m, d in by_measure.items()}
+            if snapshot == previous:
+                break
+            previous = snapshot
+            new = {}
+            for m, cs in centres.items():
+                d = by_measure.get(m, {})
+                means = [d[i][1] / d[i][0] if i in d else None for i in range(len(cs))]
+                if any(x is None for x in means):
+                    means = _refill_empty_1d(hist, m, cs, means)
+                new[m] = sorted(means)
+            centres = new
+        return centres
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def _refill_empty_1d(hist: DataFrame, measure: str, cs: list[float], means: list[float | None]) -> list[float]:
@@ -127,17 +136,24 @@ def label_1d(value: Column, centres: list[float], descending: bool = False) -> C
 # ---------------------------------------------------------------- vector fits
 
 
-def _sq_dist(cols: list[str], centre: list[float]) -> Column:
-    terms = [F.pow(F.col(c) - F.lit(float(x)), 2) for c, x in zip(cols, centre)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return F.round(out, 9)
+def _vector(cols: list[str]) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in cols])
+
+
+def _distances(vec: Column, centres: list[list[float]]) -> Column:
+    """Squared distances (nine places) from a vector to each centre."""
+    cs = F.expr(nested_double_array(centres))
+    return F.transform(
+        cs,
+        lambda c: F.round(
+            F.aggregate(F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x), 9
+        ),
+    )
 
 
 def nearest_centre(cols: list[str], centres: list[list[float]]) -> Column:
     """0-based index of the nearest centre by squared distance (nine places); ties to the lower id."""
-    dists = F.array(*[_sq_dist(cols, c) for c in centres])
+    dists = _distances(_vector(cols), centres)
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
@@ -148,42 +164,74 @@ def fit_kmeans_vectors(points: DataFrame, cols: list[str], k: int, max_steps: in
     chosen centres (ties by the vector's text), so the start is deterministic.
     """
     key = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
-    distinct = (
-        points.groupBy(*cols).agg(F.count(F.lit(1)).alias("w")).withColumn("vkey", key)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        n_distinct = distinct.count()
-        k_eff = min(k, n_distinct)
-        if k_eff == 0:
-            return []
+    checkpoint_dir(points.sparkSession)
+    distinct = points.groupBy(*cols).agg(F.count(F.lit(1)).alias("w")).withColumn("vkey", key).checkpoint()
+    n_distinct = distinct.count()
+    k_eff = min(k, n_distinct)
+    if k_eff == 0:
+        return []
+    centres = _initial_centres(distinct, cols, k_eff, n_distinct)
+    previous = None
+    spark = distinct.sparkSession
+    view = view_name("kmeans_vectors")
+    distinct.createOrReplaceTempView(view)
+    vec = "array(" + ", ".join(f"CAST({quoted(c)} AS DOUBLE)" for c in cols) + ")"
+    sums = ", ".join(f"sum(w * {quoted(c)}) AS {quoted(c)}" for c in cols)
+    for _ in range(max_steps):
+        dists = (
+            f"transform({nested_double_array(centres)}, "
+            f"c -> round(aggregate(zip_with({vec}, c, (a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x), 9))"
+        )
+        stats = spark.sql(
+            f"SELECT c, sum(w) AS sw, {sums} FROM "
+            f"(SELECT *, array_position(d, array_min(d)) - 1 AS c FROM (SELECT *, {dists} AS d FROM {view})) GROUP BY c"
+        ).collect()
+        snapshot = tuple(sorted((r["c"], r["sw"], tuple(r[c] for c in cols)) for r in stats))
+        if snapshot == previous:
+            break
+        previous = snapshot
+        by_id = {r["c"]: [r[c] / r["sw"] for c in cols] for r in stats}
+        new = [by_id.get(i) for i in range(len(centres))]
+        kept = [c for c in new if c is not None]
+        while len(kept) < k_eff:
+            kept.append(_farthest(distinct, cols, kept))
+        centres = kept
+    spark.catalog.dropTempView(view)
+    return centres
+
+
+#: Up to this many distinct vectors, the starting centres are chosen on the driver from
+#: the distinct vectors, the way MLlib seeds k-means from a bounded sample.
+SEED_ON_DRIVER_LIMIT = 20_000
+
+
+def _initial_centres(distinct: DataFrame, cols: list[str], k: int, n_distinct: int) -> list[list[float]]:
+    """Farthest-first seeding: the heaviest vector, then the vector farthest from the
+    chosen ones, ties by the vector's text."""
+    if n_distinct > SEED_ON_DRIVER_LIMIT:
         first = distinct.orderBy(F.col("w").desc(), F.col("vkey")).first()
         centres = [[float(first[c]) for c in cols]]
-        while len(centres) < k_eff:
+        while len(centres) < k:
             centres.append(_farthest(distinct, cols, centres))
-        previous = None
-        for _ in range(max_steps):
-            assigned = distinct.withColumn("c", nearest_centre(cols, centres))
-            stats = assigned.groupBy("c").agg(
-                F.sum("w").alias("sw"), *[F.sum(F.col("w") * F.col(c)).alias(c) for c in cols]
-            ).collect()
-            snapshot = tuple(sorted((r["c"], r["sw"], tuple(r[c] for c in cols)) for r in stats))
-            if snapshot == previous:
-                break
-            previous = snapshot
-            by_id = {r["c"]: [r[c] / r["sw"] for c in cols] for r in stats}
-            new = [by_id.get(i) for i in range(len(centres))]
-            kept = [c for c in new if c is not None]
-            while len(kept) < k_eff:
-                kept.append(_farthest(distinct, cols, kept))
-            centres = kept
         return centres
-    finally:
-        distinct.unpersist()
+    rows = sorted(distinct.collect(), key=lambda r: (-r["w"], r["vkey"]))
+    points = [([float(r[c]) for c in cols], r["vkey"]) for r in rows]
+    centres = [points[0][0]]
+    best = [round(sum((a - b) ** 2 for a, b in zip(p, centres[0])), 9) for p, _ in points]
+    while len(centres) < k:
+        i = max(range(len(points)), key=lambda j: (best[j], _neg_key(points[j][1])))
+        centres.append(points[i][0])
+        best = [min(best[j], round(sum((a - b) ** 2 for a, b in zip(points[j][0], points[i][0])), 9)) for j in range(len(points))]
+    return centres
+
+
+def _neg_key(key: str) -> tuple:
+    # max() picks the largest distance; among equal distances the smallest text wins
+    return tuple(-ord(ch) for ch in key) + (1,)
 
 
 def _farthest(distinct: DataFrame, cols: list[str], centres: list[list[float]]) -> list[float]:
-    dist = F.least(*[_sq_dist(cols, c) for c in centres]) if len(centres) > 1 else _sq_dist(cols, centres[0])
+    dist = F.array_min(_distances(_vector(cols), centres))
     row = distinct.orderBy(dist.desc(), F.col("vkey")).first()
     return [float(row[c]) for c in cols]
 
