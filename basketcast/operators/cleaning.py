@@ -30,13 +30,17 @@ def dedupe_transactions(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def dedupe_lines(raw: DataFrame) -> DataFrame:
-    """Keep one row per receipt line key.
+def dedupe_lines(projected: DataFrame) -> DataFrame:
+    """Remove repeated lines from a projection that includes the line key.
 
-    Rows equal in (order, line sequence) are copies of one line, so this equals a
-    full-row deduplication while shuffling on two columns only.
+    Rows equal in (order, line sequence) are copies of one line, so distinct rows of a
+    projection holding that key are exactly the projected distinct full rows. Only the
+    projected columns are shuffled, and the deduplication is a hash aggregate.
     """
-    return raw.dropDuplicates(LINE_KEY)
+    missing = [c for c in LINE_KEY if c not in projected.columns]
+    if missing:
+        raise ValueError(f"projection lacks the line key columns {missing}")
+    return projected.distinct()
 
 
 def filter_modifications(raw: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from basketcast.operators.reorder import (
     top_per_customer,
     weighted_order_count,
 )
+from basketcast.session import checkpoint_dir
 from basketcast.sources.readers import read_product_traits, read_receipt_lines, read_timing_classes, validate_product_traits
 from basketcast.sources.schemas import TRAIT_COLUMNS
 
@@ -93,14 +94,24 @@ class Recommender:
         other = object.__new__(Recommender)
         other.spark, other.raw, other.traits = self.spark, self.raw, self.traits
         other.settings = replace(self.settings, **changes)
+        if "clean_lines" in self.__dict__ and not {"as_of", "daypart"} & set(changes):
+            other.__dict__["clean_lines"] = self.__dict__["clean_lines"]
         return other
 
     # ---------------------------------------------------------------- lines
 
+    @cached_property
+    def clean_lines(self) -> DataFrame:
+        """Sales lines, checkpointed: the universe, the ratings, the content model and the
+        backtest all read them, so the receipt lines are scanned and deduplicated once."""
+        s = self.settings
+        checkpoint_dir(self.spark)
+        return sales_lines(self.raw, self.traits, s.as_of, s.daypart).checkpoint()
+
     @cached_property
     def lines(self) -> DataFrame:
         s = self.settings
-        return time_decay_weight(sales_lines(self.raw, self.traits, s.as_of, s.daypart), s.as_of, s.decay)
+        return time_decay_weight(self.clean_lines, s.as_of, s.decay)
 
     @property
     def history(self) -> DataFrame:

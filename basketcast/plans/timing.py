@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
@@ -22,6 +21,7 @@ from basketcast.functions.columns import SEGMENTS, timing_text, value_segment
 from basketcast.operators import timing_features as tf
 from basketcast.operators.cleaning import purchase_lines
 from basketcast.operators.kmeans import fit_kmeans_1d, label_1d
+from basketcast.session import checkpoint_dir
 from basketcast.sources.readers import read_receipt_lines
 
 #: Columns the timing job needs from the receipt lines.
@@ -56,7 +56,8 @@ class TimingFeatures:
     def daily(self) -> DataFrame:
         # (customer, day) totals feed every feature and the k-means fits read them
         # repeatedly, so they are kept rather than rebuilt from the lines.
-        return tf.daily_totals(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        checkpoint_dir(self.spark)
+        return tf.daily_totals(self.lines).checkpoint()
 
     @property
     def purchase_days(self) -> DataFrame:
@@ -76,7 +77,7 @@ class TimingFeatures:
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return tf.customer_rfm(self.daily).persist(StorageLevel.MEMORY_AND_DISK)
+        return tf.customer_rfm(self.daily)
 
     @cached_property
     def lags(self) -> DataFrame:
