@@ -21,6 +21,7 @@ the kept ratings plus literals.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,9 @@ from basketcast.functions.literals import double_array, nested_double_array, sql
 
 log = logging.getLogger(__name__)
 
+#: Ratings per partition of the kept ratings table; every round scans it once.
+RATINGS_PER_PARTITION = 500_000
+
 
 @dataclass
 class CoclusterModel:
@@ -111,16 +115,17 @@ def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rou
     partitioned by customer and checkpointed, so every round plans against a short lineage.
     """
     spark = ratings.sparkSession
-    items = ratings.groupBy("product_code").agg(F.avg("rate").alias("imean"))
+    items = ratings.groupBy("product_code").agg(F.avg("rate").alias("imean"), F.count(F.lit(1)).alias("n"))
     items = items.withColumn("h0", F.pmod(F.xxhash64(F.lit(seed), F.col("product_code")), F.lit(k_items)).cast("int"))
     item_rows = items.collect()  # at most the universe size
     item_mean = {r["product_code"]: float(r["imean"]) for r in item_rows}
     item_cluster = {r["product_code"]: int(r["h0"]) for r in item_rows}
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(sum(r["n"] for r in item_rows) / RATINGS_PER_PARTITION))
 
     by_customer = Window.partitionBy("customer_id")
     kept = (
         ratings.select("customer_id", "product_code", F.col("rate").cast("double").alias("rate"))
-        .repartition("customer_id")
+        .repartition(partitions, "customer_id")
         .sortWithinPartitions("customer_id")
         .withColumn("umean", F.avg("rate").over(by_customer))
     )
@@ -231,3 +236,14 @@ def candidate_estimates(model: CoclusterModel, clusters: DataFrame) -> DataFrame
             estimate(model, F.col("customer_cluster"), F.col("umean"), F.col("product_code")).alias("estimate"),
         )
     )
+
+
+def unseen_pairs(ratings: DataFrame) -> DataFrame:
+    """Every (rated customer, rated product) pair without a rating.
+
+    The rated products are at most the universe size; each customer's unrated ones are
+    exploded from that list, so no cross or anti join is needed.
+    """
+    products = sorted(r["product_code"] for r in ratings.select("product_code").distinct().collect())
+    rated = ratings.groupBy("customer_id").agg(F.collect_list("product_code").alias("rated"))
+    return rated.select("customer_id", F.explode(F.array_except(F.expr(string_array(products)), F.col("rated"))).alias("product_code"))

@@ -498,8 +498,12 @@ def _saved_model(spark: SparkSession, folder: str, cutoff: date = AS_OF):
 
 
 def train_timing_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions of the freshly fitted classifier on its training customers."""
+    """Predictions of the freshly fitted classifier on its training customers.
+
+    The model is kept in the model folder of this input, where scoring jobs find it.
+    """
     model, rows = _fit(spark, folder)
+    tm.save_model(model, _model_path(spark, folder, AS_OF))
     train = rows.where(F.col("split") == "train")
     return tm.predict_timing(model, train).select("customer_id", "label", "predicted_class")
 
@@ -511,9 +515,12 @@ def classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def persist_timing_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions before saving and after loading the model in a separate session."""
+    """Predictions before saving and after loading the model in a separate session.
+
+    The model is saved to the model folder of this input, replacing an earlier one.
+    """
     model, rows = _fit(spark, folder)
-    path = f"{run_folder(spark, 'timing_model')}/model"
+    path = _model_path(spark, folder, AS_OF)
     tm.save_model(model, path)
     loaded = tm.load_model(path, spark.newSession())
     feats = rows.drop("split")

@@ -194,7 +194,7 @@ class Recommender:
         return cc.candidate_estimates(model, self.customer_groups)
 
     def unseen_candidates(self) -> DataFrame:
-        return self.candidate_estimates.select("customer_id", "product_code")
+        return cc.unseen_pairs(self.ratings)
 
     # ---------------------------------------------------------------- blend and rank
 
