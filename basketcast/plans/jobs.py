@@ -631,3 +631,19 @@ def receipt_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     clean, _ = ingest_receipt_lines(spark, _lines(folder), run_folder(spark, "receipt_line_ingest"))
     return clean
+
+
+# ============================================================== CSV exports
+
+
+def recommendations_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked recommendations and the cluster profile written as headed CSV files.
+
+    This is the file layout downstream campaign tools read; the written recommendations
+    are read back and returned.
+    """
+    r = _recommender(spark, folder)
+    run = run_folder(spark, "recommendations_csv")
+    write_table(r.cluster_profile, f"{run}/content_clusters", fmt="csv")
+    recs = r.recommendations().select("customer_id", "product_code", "n_orders", "n_inclusions", "score", "is_actual", "rank")
+    return write_table(recs, f"{run}/recommendations", fmt="csv")

@@ -143,7 +143,7 @@ def timing_pipeline(max_depth: int = 5, rounds: int = 10, seed: int = 44) -> Pip
     """Feature vector, then one boosted-tree model per class (one-vs-rest)."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(maxDepth=max_depth, maxIter=rounds, seed=seed, labelCol="label_value", featuresCol="features")
-    ovr = OneVsRest(classifier=gbt, labelCol="label_value", featuresCol="features", predictionCol="prediction")
+    ovr = OneVsRest(classifier=gbt, labelCol="label_value", featuresCol="features", predictionCol="prediction", parallelism=3)
     return Pipeline(stages=[assembler, ovr])
 
 

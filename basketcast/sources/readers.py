@@ -71,7 +71,11 @@ def validate_product_traits(traits: DataFrame) -> DataFrame:
 def read_timing_classes(spark: SparkSession, path: str) -> DataFrame:
     """Read the scored-customer file with every column as text (Parquet or headed CSV)."""
     if path.endswith(".csv"):
-        return spark.read.schema(TIMING_CLASSES_SCHEMA).option("header", True).csv(path)
+        return (
+            spark.read.schema(TIMING_CLASSES_SCHEMA)
+            .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path)
+        )
     return spark.read.schema(TIMING_CLASSES_SCHEMA).parquet(path)
 
 

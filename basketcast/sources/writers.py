@@ -24,7 +24,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
                 for f in df.schema.fields
             ]
         )
-        flat.write.mode("overwrite").option("header", True).csv(path)
-        return spark.read.schema(flat.schema).option("header", True).csv(path)
+        keep_text = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        flat.write.mode("overwrite").options(**keep_text).csv(path)
+        return spark.read.schema(flat.schema).options(**keep_text).csv(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
