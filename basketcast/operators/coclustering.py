@@ -199,41 +199,51 @@ def customer_clusters(model: CoclusterModel, kept: DataFrame) -> DataFrame:
 
 
 def product_clusters_of(model: CoclusterModel, spark) -> DataFrame:
-    rows = [(p, int(h)) for p, h in sorted(model.item_cluster.items())]
-    return spark.createDataFrame(rows, "product_code string, product_cluster int")
+    """Cluster and mean rating of every rated product (at most the universe size)."""
+    rows = [(p, int(model.item_cluster[p]), float(model.item_mean[p])) for p in sorted(model.item_mean)]
+    return spark.createDataFrame(rows, "product_code string, product_cluster int, imean double")
 
 
-def estimate(model: CoclusterModel, customer_cluster: Column, umean: Column, product: Column) -> Column:
+def estimate(model: CoclusterModel, customer_cluster: Column, umean: Column, product_cluster: Column, imean: Column) -> Column:
     """Clipped estimate of a (customer, product) rating from the fitted means."""
-    h = F.element_at(_int_map(model.item_cluster), product)
-    imean = F.element_at(_double_map(model.item_mean), product)
     co = F.expr(nested_double_array(model.cocluster_mean))
     cu = F.expr(double_array(model.user_cluster_mean))
     ci = F.expr(double_array(model.item_cluster_mean))
     raw = (
-        F.element_at(F.element_at(co, customer_cluster + 1), h + 1)
+        F.element_at(F.element_at(co, customer_cluster + 1), product_cluster + 1)
         + (umean - F.element_at(cu, customer_cluster + 1))
-        + (imean - F.element_at(ci, h + 1))
+        + (imean - F.element_at(ci, product_cluster + 1))
     )
     return F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0))
 
 
+def explode_candidates(model: CoclusterModel, customers: DataFrame) -> DataFrame:
+    """One row per unrated product of each customer row (at most the universe size each).
+
+    ``customers`` needs ``rated``; its other columns are carried along.
+    """
+    products = F.expr(string_array(sorted(model.item_mean)))
+    keep = [c for c in customers.columns if c != "rated"]
+    return customers.select(*keep, F.explode(F.array_except(products, F.col("rated"))).alias("product_code"))
+
+
 def candidate_estimates(model: CoclusterModel, clusters: DataFrame) -> DataFrame:
     """Every unseen (customer, rated product) pair with its clipped estimate.
 
     Candidates come from exploding, per customer, the rated products the customer has not
-    rated (at most the universe size), so no cross or anti join is needed.
+    rated, so no cross or anti join is needed; product-side values come from a broadcast
+    join with the (universe-bounded) product table.
     """
-    products = F.expr(string_array(sorted(model.item_mean)))
-    h = F.element_at(_int_map(model.item_cluster), F.col("product_code"))
+    products = F.broadcast(product_clusters_of(model, clusters.sparkSession))
     return (
-        clusters.select("customer_id", "customer_cluster", "umean", F.explode(F.array_except(products, F.col("rated"))).alias("product_code"))
+        explode_candidates(model, clusters.select("customer_id", "customer_cluster", "umean", "rated"))
+        .join(products, "product_code")
         .select(
             "customer_id",
             "product_code",
             "customer_cluster",
-            h.cast("int").alias("product_cluster"),
-            estimate(model, F.col("customer_cluster"), F.col("umean"), F.col("product_code")).alias("estimate"),
+            "product_cluster",
+            estimate(model, F.col("customer_cluster"), F.col("umean"), F.col("product_cluster"), F.col("imean")).alias("estimate"),
         )
     )
 

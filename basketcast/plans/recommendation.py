@@ -200,18 +200,26 @@ class Recommender:
 
     @cached_property
     def candidate_inputs(self) -> DataFrame:
-        """Candidates with their collaborative estimate and content score."""
+        """Candidates with their collaborative estimate and content score.
+
+        Content scores are attached to the customer rows (customer-sized join) before the
+        candidates are exploded; product-side values come by broadcast.
+        """
+        model, _ = self.cocluster
         content = self.affinity.groupBy("customer_id").agg(
             F.transform(F.sort_array(F.collect_list(F.struct("cluster_id", "content_score"))), lambda x: x["content_score"]).alias("content_by_cluster")
         )
-        traits_cluster = F.broadcast(self.product_clusters.withColumnRenamed("cluster_id", "trait_cluster"))
+        customers = self.customer_groups.join(content, "customer_id", "left")
+        products = cc.product_clusters_of(model, self.spark).join(
+            self.product_clusters.withColumnRenamed("cluster_id", "trait_cluster"), "product_code", "left"
+        )
         return (
-            self.candidate_estimates.join(content, "customer_id", "left")
-            .join(traits_cluster, "product_code", "left")
+            cc.explode_candidates(model, customers)
+            .join(F.broadcast(products), "product_code")
             .select(
                 "customer_id",
                 "product_code",
-                F.col("estimate").alias("collaborative"),
+                cc.estimate(model, F.col("customer_cluster"), F.col("umean"), F.col("product_cluster"), F.col("imean")).alias("collaborative"),
                 F.coalesce(F.try_element_at("content_by_cluster", F.col("trait_cluster") + 1), F.lit(0.0)).alias("content"),
             )
         )
