@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.session import checkpoint_dir
-from basketcast.functions.literals import double_array, nested_double_array, sql_double, string_array, string_map
+from basketcast.functions.literals import double_array, nested_double_array, string_array
 
 
 log = logging.getLogger(__name__)
@@ -54,18 +54,6 @@ class CoclusterModel:
     rounds: int
 
 
-def _double_map(d: dict[str, float]) -> Column:
-    return F.expr(string_map(d, sql_double))
-
-
-def _int_map(d: dict[str, int]) -> Column:
-    return F.expr(string_map(d, lambda v: str(int(v))))
-
-
-def _array_map(d: dict[str, list[float]]) -> Column:
-    return F.expr(string_map(d, double_array))
-
-
 def _means(stats: dict[tuple[str, int], tuple[int, float]], item_cluster: dict[str, int], ku: int, ki: int, gmean: float):
     n = [[0] * ki for _ in range(ku)]
     s = [[0.0] * ki for _ in range(ku)]

@@ -11,7 +11,7 @@ clusters come out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.session import checkpoint_dir
@@ -236,8 +236,3 @@ def _farthest(distinct: DataFrame, cols: list[str], centres: list[list[float]])
     return [float(row[c]) for c in cols]
 
 
-def dense_labels(assigned: DataFrame, col: str = "cluster_id") -> DataFrame:
-    """Renumber cluster ids from 0 without gaps, keeping their order (ids are few)."""
-    ids = assigned.select(col).distinct()
-    mapping = ids.select(col, (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int").alias("_new"))
-    return assigned.join(F.broadcast(mapping), col).drop(col).withColumnRenamed("_new", col)

@@ -7,7 +7,6 @@ days, whose number per customer is bounded by the date span, never over raw line
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,7 +121,3 @@ def history_days(daily: DataFrame) -> DataFrame:
     return daily.where(F.col("side") == "history").select("customer_id", "day")
 
 
-def cutoff_or_default(cutoff: date | None) -> date:
-    from basketcast import DEFAULT_AS_OF
-
-    return cutoff or DEFAULT_AS_OF

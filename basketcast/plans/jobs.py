@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import DEFAULT_AS_OF
-from basketcast.functions.columns import business_day, lenient_number, timing_text
+from basketcast.functions.columns import business_day, timing_text
 from basketcast.operators import backtest as bt
 from basketcast.operators.cleaning import (
     TOKEN,

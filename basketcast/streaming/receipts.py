@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import DEFAULT_AS_OF
-from basketcast.functions.columns import business_day, date_side, lenient_number
+from basketcast.functions.columns import business_day, lenient_number
 from basketcast.operators import backtest as bt
 from basketcast.operators.cleaning import TOKEN
 from basketcast.plans.ingest import typed_line_columns
 from basketcast.plans.recommendation import Recommender, RecommenderSettings
 from basketcast.session import run_folder
-from basketcast.sources.readers import read_product_traits, table_path
+from basketcast.sources.readers import table_path
 from basketcast.sources.schemas import LINE_KEY, RECEIPT_LINES_SCHEMA
 
 
@@ -41,8 +41,9 @@ class StreamPaths:
         return StreamPaths(f"{root}/checkpoint", f"{root}/output")
 
 
-def receipt_stream(spark: SparkSession, folder: str, name: str = "receipt_lines.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw receipt lines: files named ``name`` (a glob) in ``folder``, oldest first."""
+def receipt_stream(spark: SparkSession, folder: str, name: str = "receipt_lines.parquet", files_per_batch: int = 64) -> DataFrame:
+    """Stream of raw receipt lines: files named ``name`` (a glob) in ``folder``, oldest first,
+    at most ``files_per_batch`` files per micro-batch."""
     return (
         spark.readStream.schema(RECEIPT_LINES_SCHEMA)
         .option("pathGlobFilter", name)
@@ -58,15 +59,6 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _batch_writer(output: str):
-    """foreachBatch sink writing each batch's rows under ``batch=<id>``, replacing a rerun."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-
-    return write
-
-
 def _read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(f"{output}/batch=*")

@@ -10,14 +10,11 @@ SQL = oracles.load_all()
 
 
 def job(name):
-    for module in (jobs, stream_jobs):
-        for candidate in (f"{name}_job", name):
-            f = getattr(module, candidate, None)
-            if callable(f) and getattr(f, "__module__", "").startswith("basketcast.plans.jobs") or (
-                callable(f) and module is stream_jobs
-            ):
-                return f
-    raise KeyError(name)
+    """The job registered under ``name``: a batch job, or else a streaming job."""
+    f = getattr(jobs, f"{name}_job", None) or getattr(jobs, name, None)
+    if f is None or f.__module__ != jobs.__name__:
+        f = getattr(stream_jobs, name)
+    return f
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
