@@ -132,11 +132,21 @@ def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rou
     for _ in range(rounds):
         co, cu, ci = _means(stats, item_cluster, k_users, k_items, gmean)
         offsets, terms = _user_step_params(co, cu, ci, item_mean, item_cluster, k_users)
-        g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("terms"), offsets, by_customer)
+        # customer step: one aggregate per customer (no shuffle, the ratings are partitioned
+        # by customer) picks the cluster and hands the customer's ratings (at most the
+        # universe size) on to the product step
+        g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("terms"), offsets, None)
         cu_arr = F.expr(double_array(cu))
-        step = kept.join(_product_params(spark, terms, item_mean), "product_code").select(
-            "product_code", "rate", "umean", "imean", g.alias("g")
-        ).withColumn("a", F.col("rate") - F.col("umean") + F.element_at(cu_arr, F.col("g") + 1) - F.col("imean"))
+        per_customer = (
+            kept.join(_product_params(spark, terms, item_mean), "product_code")
+            .groupBy("customer_id")
+            .agg(g.alias("g"), F.collect_list(F.struct("product_code", "rate", "umean", "imean")).alias("rows"))
+        )
+        step = (
+            per_customer.select("g", F.explode("rows").alias("r"))
+            .select("g", "r.*")
+            .withColumn("a", F.col("rate") - F.col("umean") + F.element_at(cu_arr, F.col("g") + 1) - F.col("imean"))
+        )
         agg = step.groupBy("product_code", "g").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rate").alias("s"), F.sum("a").alias("s1"), F.sum(F.col("a") * F.col("a")).alias("s2")
         ).collect()
