@@ -647,3 +647,45 @@ def recommendations_csv(spark: SparkSession, folder: str) -> DataFrame:
     write_table(r.cluster_profile, f"{run}/content_clusters", fmt="csv")
     recs = r.recommendations().select("customer_id", "product_code", "n_orders", "n_inclusions", "score", "is_actual", "rank")
     return write_table(recs, f"{run}/recommendations", fmt="csv")
+
+
+# ============================================================== tuning reports
+
+
+UNIVERSE_SIZES = (25, 50, 125, None)
+
+
+def timing_class_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder backtest of each scored timing class (0, 1 and 2) separately.
+
+    Shows whether customers scored as soon buyers really reorder their usual products in
+    their next order more often; a customer listed with several classes counts in each.
+    """
+    r = _recommender(spark, folder)
+    ranked = r.reorder_ranking(10)
+    classes = scored_classes(spark, _classes(folder))
+    out = None
+    for c in (0, 1, 2):
+        keep = classes.where(F.col("predicted_class") == c).select("customer_id").distinct()
+        part = r.backtest(ranked.join(keep, "customer_id", "left_semi")).select(
+            F.lit(c).alias("predicted_class"), "metric", "value", "accuracy"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def universe_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Reorder backtests at universe sizes 25, 50, 125 and all products (null size).
+
+    The universe narrows the ratings and the next orders alike, so both the number of
+    evaluated customers and the hit rates move with it.
+    """
+    base = _recommender(spark, folder)
+    out = None
+    for size in UNIVERSE_SIZES:
+        r = base.with_settings(universe_size=size if size is not None else 2**31 - 1)
+        part = r.backtest(r.reorder_ranking(10)).select(
+            F.lit(size).cast("int").alias("universe_size"), "metric", "value", "accuracy"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
