@@ -68,3 +68,22 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
     assert sorted(r["line_seq"] for r in clean.collect()) == [1, 1, 4]
     assert {r["reason"] for r in bad.collect()} == {"missing customer token", "quantity is not a number"}
     assert clean.select(F.min("day")).first()[0] == dt.date(2022, 1, 1)
+
+
+def test_history_discount_and_its_sign_flip(spark):
+    from basketcast.functions.columns import history_discount
+
+    df = spark.createDataFrame([(0.25,), (0.75,), (1.0,), (2.0,), (10.0,)], "n double")
+    got = [r[0] for r in df.select(history_discount("n")).collect()]
+    assert got == pytest.approx([-0.515717, 0.0, 0.125310, 0.385261, 0.752505], abs=1e-6)
+    # with decay a short, stale history falls below 0.75 orders; the affinity takes the
+    # absolute value, so such a customer gets a larger factor than one with exactly one order
+    assert abs(got[0]) > got[2]
+
+
+def test_timing_text_matches_training_meaning(spark):
+    from basketcast.functions.columns import timing_text
+
+    df = spark.createDataFrame([(0,), (1,), (2,)], "c int")
+    assert [r[0] for r in df.select(timing_text("c")).collect()] == ["More than 50 days", "20 to 50 days", "Less than 20 days"]
+    assert [r[0] for r in df.select(timing_text("c", legacy=True)).collect()] == ["Less than 20 days", "20 to 50 days", "More than 50 days"]
