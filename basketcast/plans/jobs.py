@@ -49,7 +49,9 @@ def _classes(folder: str) -> str:
 
 
 def _recommender(spark: SparkSession, folder: str, validate: bool = False, **settings) -> Recommender:
-    return Recommender(spark, _lines(folder), _traits(folder), RecommenderSettings(**settings), validate=validate)
+    return Recommender(
+        spark, _lines(folder), _traits(folder), RecommenderSettings(**settings), validate=validate, classes_path=_classes(folder)
+    )
 
 
 def _timing(spark: SparkSession, folder: str, cutoff: date = AS_OF) -> tm.TimingFeatures:
@@ -336,9 +338,8 @@ def product_audience(spark: SparkSession, folder: str, product: str | None = Non
 
 def class_targeted_recommendations(spark: SparkSession, folder: str, timing_class: int = SOONEST_CLASS) -> DataFrame:
     """Recommendations of customers whose scored timing class is the given one."""
-    r = _recommender(spark, folder)
-    out = r.class_targeted(scored_classes(spark, _classes(folder)), timing_class)
-    return out.select("customer_id", "product_code", "score", "is_actual", "rank", "predicted_class")
+    r = _recommender(spark, folder, timing_class=timing_class)
+    return r.recommendations().select("customer_id", "product_code", "score", "is_actual", "rank", "predicted_class")
 
 
 def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,9 +79,18 @@ def scored_classes(spark: SparkSession, path: str) -> DataFrame:
 class Recommender:
     """Lazily built stages of one recommender run over a receipt-line table."""
 
-    def __init__(self, spark: SparkSession, lines_path: str, traits_path: str, settings: RecommenderSettings | None = None, validate: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lines_path: str,
+        traits_path: str,
+        settings: RecommenderSettings | None = None,
+        validate: bool = False,
+        classes_path: str | None = None,
+    ):
         self.spark = spark
         self.settings = settings or RecommenderSettings()
+        self.classes_path = classes_path
         self.raw = read_receipt_lines(spark, lines_path)
         traits = read_product_traits(spark, traits_path)
         self.traits = (
@@ -92,7 +101,7 @@ class Recommender:
 
     def with_settings(self, **changes) -> "Recommender":
         other = object.__new__(Recommender)
-        other.spark, other.raw, other.traits = self.spark, self.raw, self.traits
+        other.spark, other.raw, other.traits, other.classes_path = self.spark, self.raw, self.traits, self.classes_path
         other.settings = replace(self.settings, **changes)
         if "clean_lines" in self.__dict__ and not {"as_of", "daypart"} & set(changes):
             other.__dict__["clean_lines"] = self.__dict__["clean_lines"]
@@ -262,7 +271,10 @@ class Recommender:
         else:
             ranked = top_per_customer(rows, "score", n, [F.col("is_actual").desc()])
         if s.timing_class is not None:
-            raise ValueError("use class_targeted() with a scored-customer table to filter by timing class")
+            # the scored-customer file is needed only when a class is asked for
+            if self.classes_path is None:
+                raise ValueError("a timing class filter needs the scored-customer file (classes_path)")
+            ranked = self.class_targeted(scored_classes(self.spark, self.classes_path), s.timing_class, ranked)
         return ranked
 
     def class_targeted(self, classes: DataFrame, timing_class: int, ranked: DataFrame | None = None) -> DataFrame:
