@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.session import checkpoint_dir
+from basketcast.session import keep_partitioned
 from basketcast.functions.literals import double_array, nested_double_array, string_array
 
 
@@ -111,14 +111,10 @@ def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rou
     partitions = max(spark.sparkContext.defaultParallelism, math.ceil(sum(r["n"] for r in item_rows) / RATINGS_PER_PARTITION))
 
     by_customer = Window.partitionBy("customer_id")
-    kept = (
-        ratings.select("customer_id", "product_code", F.col("rate").cast("double").alias("rate"))
-        .repartition(partitions, "customer_id")
-        .sortWithinPartitions("customer_id")
-        .withColumn("umean", F.avg("rate").over(by_customer))
+    with_means = ratings.select("customer_id", "product_code", F.col("rate").cast("double").alias("rate")).withColumn(
+        "umean", F.avg("rate").over(by_customer)
     )
-    checkpoint_dir(ratings.sparkSession)
-    kept = kept.checkpoint()
+    kept = keep_partitioned(with_means, "customer_id", partitions=partitions)
     g0 = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), F.lit(k_users)).cast("int")
     first = kept.groupBy("product_code", g0.alias("g")).agg(F.count(F.lit(1)).alias("n"), F.sum("rate").alias("s"))
     rows = first.collect()

@@ -1,7 +1,7 @@
 """Reorder statistics: weighted order counts, product inclusions, the universe and rates.
 
-All per-order work happens after one shuffle of the history lines on (customer, order);
-orders are small, so no task holds a heavy customer's whole history. Per-customer and
+All per-order work runs on lines partitioned by (customer, order); orders are small, so
+no task holds a heavy customer's whole history. Per-customer and
 per-product totals are sums, which Spark pre-aggregates before their shuffles.
 """
 
@@ -17,11 +17,12 @@ def order_items(weighted_lines: DataFrame) -> DataFrame:
     """One row per (customer, order, product) with the order's weight.
 
     An order's weight is the largest weight among all of its lines, whatever the product.
+    Lines hash-partitioned by (customer, order), as the recommender keeps them, need no
+    shuffle here: the grouping and the per-order window both fit that partitioning.
     """
     by_order = Window.partitionBy("customer_id", "order_id")
     return (
-        weighted_lines.repartition("customer_id", "order_id")
-        .groupBy("customer_id", "order_id", "product_code")
+        weighted_lines.groupBy("customer_id", "order_id", "product_code")
         .agg(F.max("weight").alias("line_weight"), F.min("day").alias("day"))
         .withColumn("order_weight", F.max("line_weight").over(by_order))
         .drop("line_weight")

@@ -29,7 +29,7 @@ from basketcast.operators.reorder import (
     top_per_customer,
     weighted_order_count,
 )
-from basketcast.session import checkpoint_dir
+from basketcast.session import keep_partitioned
 from basketcast.sources.readers import read_product_traits, read_receipt_lines, read_timing_classes, validate_product_traits
 from basketcast.sources.schemas import TRAIT_COLUMNS
 
@@ -111,11 +111,14 @@ class Recommender:
 
     @cached_property
     def clean_lines(self) -> DataFrame:
-        """Sales lines, checkpointed: the universe, the ratings, the content model and the
-        backtest all read them, so the receipt lines are scanned and deduplicated once."""
+        """Sales lines, written once as a table bucketed by (customer, order).
+
+        The universe, the ratings, the content model and the backtest all read it, so the
+        receipt lines are scanned and deduplicated once, and per-order work on it needs
+        no further shuffle.
+        """
         s = self.settings
-        checkpoint_dir(self.spark)
-        return sales_lines(self.raw, self.traits, s.as_of, s.daypart).checkpoint()
+        return keep_partitioned(sales_lines(self.raw, self.traits, s.as_of, s.daypart), "customer_id", "order_id")
 
     @cached_property
     def lines(self) -> DataFrame:

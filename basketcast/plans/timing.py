@@ -21,7 +21,7 @@ from basketcast.functions.columns import SEGMENTS, timing_text, value_segment
 from basketcast.operators import timing_features as tf
 from basketcast.operators.cleaning import purchase_lines
 from basketcast.operators.kmeans import fit_kmeans_1d, label_1d
-from basketcast.session import checkpoint_dir
+from basketcast.session import keep_partitioned
 from basketcast.sources.readers import read_receipt_lines
 
 #: Columns the timing job needs from the receipt lines.
@@ -55,9 +55,8 @@ class TimingFeatures:
     @cached_property
     def daily(self) -> DataFrame:
         # (customer, day) totals feed every feature and the k-means fits read them
-        # repeatedly, so they are kept rather than rebuilt from the lines.
-        checkpoint_dir(self.spark)
-        return tf.daily_totals(self.lines).checkpoint()
+        # repeatedly, so they are kept, partitioned by customer, rather than rebuilt.
+        return keep_partitioned(tf.daily_totals(self.lines), "customer_id")
 
     @property
     def purchase_days(self) -> DataFrame:

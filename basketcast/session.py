@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,3 +36,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def stable_folder(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint folder that later runs of the same session can find again."""
     return f"{checkpoint_dir(spark).rstrip('/')}/basketcast-store/{name}"
+
+
+def keep_partitioned(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``cols`` in the shared checkpoint folder and read it back.
+
+    The written table cuts the lineage (a lost executor re-reads files instead of
+    recomputing), and its buckets tell Spark the rows are hash-partitioned by ``cols``,
+    so later aggregates, windows and joins keyed by them need no shuffle of their own.
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    name = f"basketcast_kept_{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/basketcast-kept/{name}"
+    df.write.format("parquet").bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(name)
+    return spark.table(name)
