@@ -690,3 +690,18 @@ def universe_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def daypart_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each customer's history orders placed in each daypart.
+
+    Counts distinct orders of the recommender's sales lines up to the as-of date; an order
+    with lines in two dayparts counts in both, so shares may add up to more than 1. Used to
+    choose the daypart setting of the recommender per customer group.
+    """
+    hist = _recommender(spark, folder).history
+    per_daypart = hist.groupBy("customer_id", "daypart").agg(F.count_distinct("order_id").alias("n_orders"))
+    totals = hist.groupBy("customer_id").agg(F.count_distinct("order_id").alias("all_orders"))
+    return per_daypart.join(totals, "customer_id").select(
+        "customer_id", "daypart", "n_orders", (F.col("n_orders") / F.col("all_orders")).alias("share")
+    )
