@@ -705,3 +705,21 @@ def daypart_mix(spark: SparkSession, folder: str) -> DataFrame:
     return per_daypart.join(totals, "customer_id").select(
         "customer_id", "daypart", "n_orders", (F.col("n_orders") / F.col("all_orders")).alias("share")
     )
+
+
+def scored_classes_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Score customers and write the scored-customer file in its text layout, then read it back.
+
+    The file has the token, the predicted class and the run date as text, the layout the
+    class-targeted recommender runs read; the returned rows are those read back through
+    the same normalisation, so the round trip is checked end to end.
+    """
+    scored = _scored(spark, folder)
+    text = scored.select(
+        F.col("customer_id").alias("token_primary_account_identifier"),
+        F.col("predicted_class").cast("string").alias("predicted_cluster"),
+        F.lit(AS_OF.isoformat()).alias("run_date"),
+    )
+    path = f"{run_folder(spark, 'scored_classes_export')}/timing_classes.csv"
+    write_table(text, path, fmt="csv")
+    return scored_classes(spark, path)

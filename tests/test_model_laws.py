@@ -112,3 +112,10 @@ def test_split_depends_only_on_key_and_seed(spark):
     assert 0.17 <= share <= 0.23
     other = {r["customer_id"]: r["split"] for r in tm.split_train_test(keys, seed=45).collect()}
     assert other != a
+
+
+def test_scored_classes_round_trip_through_text(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    back = {(r["customer_id"], r["predicted_class"]) for r in jobs.scored_classes_export(spark, folder).collect()}
+    scored = {(r["customer_id"], r["predicted_class"]) for r in jobs.predict_timing_class(spark, folder).collect()}
+    assert back and back == scored
