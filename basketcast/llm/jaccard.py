@@ -8,8 +8,9 @@ pivots.
    of all shingles, rare ones first, decides which region it is in. Two sets within the limit may differ in so
    many shingles only that the first shingle they share is among the first ``n - ceil(t n) + 1`` of each: a set
    goes to the regions of that many shingles.
-2. Regions that share a set form a block. Inside a block, pivots are texts. The distances of all others to
-   a pivot bound the distances between them by the triangle inequality, so most pairs are never compared.
+2. Regions that share a set form a block. A block is divided in the same way by its own counts, until its parts
+   stay whole. There pivots are texts: the distances of all others to a pivot bound the distances between them by
+   the triangle inequality, so most pairs are never compared.
 """
 
 from __future__ import annotations
@@ -52,16 +53,52 @@ def _first_shingles(flat: np.ndarray, bounds: np.ndarray, frequent: np.ndarray,
     return flat[taken], owner[taken]
 
 
-def join_block(sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set the number of the first set of its group; sets link where 100 |A and B| >= percent |A or B|.
+def _split(flat: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """The part that each set of a block belongs to, when regions are drawn anew with the block's own counts.
 
-    A group grows from a pivot. Each newly linked set is compared only with those sets outside whose distance
-    to the pivot differs from its own by no more than the limit.
+    ``flat`` numbers the shingles from 0. In a region only sets of similar sizes can link, so it is cut where the
+    next larger set is too large.
     """
+    n, counts = np.diff(bounds), np.bincount(flat)
+    owner = np.repeat(np.arange(len(n)), n)
+    order = np.lexsort([flat, counts[flat], owner])
+    rank = np.arange(len(flat)) - np.repeat(bounds[:-1], n)
+    taken = order[rank < np.repeat(n - -(-percent * n // 100) + 1, n)]
+    taken = taken[np.lexsort([n[owner[taken]], flat[taken]])]
+    a, b, same = owner[taken][:-1], owner[taken][1:], flat[taken][:-1] == flat[taken][1:]
+    a, b = (x[same & (100 * n[a] >= percent * n[b])] for x in (a, b))
+    part, before = np.arange(len(n)), None
+    while before is None or (part != before).any():
+        before = part.copy()
+        np.minimum.at(part, a, part[b])
+        np.minimum.at(part, b, part[a])
+        part = part[part]
+    return part
+
+
+def join_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the number of one set of its group; sets link where 100 |A and B| >= percent |A or B|.
+
+    The block is split into regions again and again until they stay whole; each is then joined.
+    """
+    if len(sets) == 1:
+        return np.zeros(1, np.int64)
     universe, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    parts = np.split(flat, np.cumsum([len(s) for s in sets])[:-1])
-    sizes, marked, limit = np.array([len(s) for s in sets]), np.zeros(len(universe), bool), 1 - percent / 100 + 1e-9
-    group, outside = np.full(len(sets), -1), np.arange(len(sets))
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    part = _split(flat, bounds, percent)
+    if not part.any():
+        return _grow_groups(np.split(flat, bounds[1:-1]), len(universe), percent)
+    group, order = np.empty(len(sets), np.int64), np.argsort(part, kind="stable")
+    for members in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        group[members] = members[join_block([sets[i] for i in members], percent)]
+    return group
+
+
+def _grow_groups(parts: list[np.ndarray], universe: int, percent: int) -> np.ndarray:
+    """Groups grow from pivots: each newly linked set is compared only with those sets outside whose distance to
+    the pivot differs from its own by no more than the limit, as the triangle inequality allows."""
+    sizes, marked, limit = np.array([len(s) for s in parts]), np.zeros(universe, bool), 1 - percent / 100 + 1e-9
+    group, outside = np.full(len(parts), -1), np.arange(len(parts))
 
     def shared(one: int, others: np.ndarray) -> np.ndarray:
         marked[parts[one]] = True
@@ -88,7 +125,7 @@ def join_block(sets: list[np.ndarray], percent: int) -> list[int]:
                 waiting += zip(outside[hit].tolist(), far[hit].tolist())
                 group[outside[hit]] = pivot
                 outside, far = np.delete(outside, hit), np.delete(far, hit)
-    return group.tolist()
+    return group
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
