@@ -30,7 +30,7 @@ RULES = (
 #: Versions of the policy: the rules that reject a document.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "v1": ("few_words", "repeated_words", "symbols", "duplicate_lines", "word_length"),
+    "v1": ("few_words", "repeated_words", "symbols", "word_length"),
 }
 
 

@@ -32,7 +32,8 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class SeverityModel:
     """P(grade > k) = sigmoid(score - thresholds[k]); the score sums the weights of a text's features.
 
-    All thresholds share the weights. ``features`` is sorted.
+    All thresholds share the weights. No weight is below 0, so harmless words can't make up for an insult,
+    however long the text. ``features`` is sorted.
     """
 
     features: np.ndarray
@@ -40,8 +41,11 @@ class SeverityModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> SeverityModel:
-        """Maximum likelihood by Adam over the feature sets of texts and their grades 0, 1, 2, ..."""
+    def fit(cls, texts: list[np.ndarray], grades: np.ndarray, steps: int = 250, rate: float = 0.1) -> SeverityModel:
+        """Maximum likelihood by Adam over the feature sets of texts and their grades 0, 1, 2, ...
+
+        A feature has a weight only if it explains more than about three texts (a linear penalty).
+        """
         features, texts_with = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_counts=True)
         features = features[texts_with >= LEAST_TEXTS]
         row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -70,10 +74,12 @@ class SeverityModel:
             np.add.at(by_cut, grades, low * (1 - low) / chance / len(texts))
             np.add.at(by_cut, grades + 1, -high * (1 - high) / chance / len(texts))
             later = np.cumsum(by_cut[1:-1][::-1])[::-1]
-            gradient = np.concatenate([np.bincount(place, by_score[row], n) + decay * x[:n], later[:1], later[1:] * np.exp(x[n + 1 :])])
+            gradient = np.concatenate([np.bincount(place, by_score[row], n) + 3 / len(texts), later[:1], later[1:] * np.exp(x[n + 1 :])])
             first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
-            x = x - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-        return cls(features, x[:n], thresholds(x) if cuts else np.zeros(0))
+            x -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+            np.maximum(x[:n], 0, out=x[:n])
+        used = x[:n] > 0
+        return cls(features[used], x[:n][used], thresholds(x) if cuts else np.zeros(0))
 
     def chances(self, column: pa.Array) -> np.ndarray:
         """P(grade > k) of each text, for k = 0, 1, ...; 0 for texts without words."""
