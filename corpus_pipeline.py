@@ -17,8 +17,12 @@ from basketcast.session import run_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality policy rejects."""
-    return quality.quality_ledger(docs, with_rows=True).filter(quality.passes(F.col("failures"), "v1")).select("document.*")
+    """Drop the documents that the quality policy rejects; their number is an observed metric of the query."""
+    passes = quality.passes(F.col("failures"), "v1")
+    ledger = quality.quality_ledger(docs, with_rows=True)
+    # the observation also keeps Spark from moving the filter, and with it a second copy of all rules, below the measuring
+    observed = ledger.observe("quality rules", F.count("*").alias("documents"), F.count_if(~passes).alias("rejected"))
+    return observed.filter(passes).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
