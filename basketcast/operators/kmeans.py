@@ -96,9 +96,10 @@ def _lloyd_1d(hist: DataFrame, measures: list[str], k: int, max_steps: int) -> d
             by_measure: dict[str, dict[int, tuple[int, float]]] = {}
             for r in stats:
                 by_measure.setdefault(r["measure"], {})[r["c"]] = (r["sw"], r["swv"])
-            snapshot = {m: tuple(sorted(d.items())) for m, d in by_measure.items()}
+            # in one dimension the cluster sizes settle the clusters, and unlike sums they are exact
+            snapshot = {m: sorted((c, w) for c, (w, _) in d.items()) for m, d in by_measure.items()}
             if snapshot == previous:
-                break
+                return centres
             previous = snapshot
             new = {}
             for m, cs in centres.items():
@@ -108,7 +109,7 @@ def _lloyd_1d(hist: DataFrame, measures: list[str], k: int, max_steps: int) -> d
                     means = _refill_empty_1d(hist, m, cs, means)
                 new[m] = sorted(means)
             centres = new
-        return centres
+        raise RuntimeError(f"k-means has not settled after {max_steps} steps")
     finally:
         spark.catalog.dropTempView(view)
 
@@ -170,7 +171,7 @@ def fit_kmeans_vectors(points: DataFrame, cols: list[str], k: int, max_steps: in
     k_eff = min(k, n_distinct)
     if k_eff == 0:
         return []
-    centres = _initial_centres(distinct, cols, k_eff, n_distinct)
+    centres = _initial_centres(distinct, cols, k_eff)
     previous = None
     spark = distinct.sparkSession
     view = view_name("kmeans_vectors")
@@ -196,40 +197,22 @@ def fit_kmeans_vectors(points: DataFrame, cols: list[str], k: int, max_steps: in
         while len(kept) < k_eff:
             kept.append(_farthest(distinct, cols, kept))
         centres = kept
+    else:
+        raise RuntimeError(f"k-means has not settled after {max_steps} steps")
     spark.catalog.dropTempView(view)
     return centres
 
 
-#: Up to this many distinct vectors, the starting centres are chosen on the driver from
-#: the distinct vectors, the way MLlib seeds k-means from a bounded sample.
-SEED_ON_DRIVER_LIMIT = 20_000
-
-
-def _initial_centres(distinct: DataFrame, cols: list[str], k: int, n_distinct: int) -> list[list[float]]:
+def _initial_centres(distinct: DataFrame, cols: list[str], k: int) -> list[list[float]]:
     """Farthest-first seeding: the heaviest vector, then the vector farthest from the
     chosen ones, ties by the vector's text."""
-    if n_distinct > SEED_ON_DRIVER_LIMIT:
-        first = distinct.orderBy(F.col("w").desc(), F.col("vkey")).first()
-        centres = [[float(first[c]) for c in cols]]
-        while len(centres) < k:
-            centres.append(_farthest(distinct, cols, centres))
-        return centres
-    rows = sorted(distinct.collect(), key=lambda r: (-r["w"], r["vkey"]))
-    points = [([float(r[c]) for c in cols], r["vkey"]) for r in rows]
-    centres = [points[0][0]]
-    best = [round(sum((a - b) ** 2 for a, b in zip(p, centres[0])), 9) for p, _ in points]
+    first = distinct.orderBy(F.col("w").desc(), F.col("vkey")).first()
+    centres = [[float(first[c]) for c in cols]]
     while len(centres) < k:
-        i = max(range(len(points)), key=lambda j: (best[j], _neg_key(points[j][1])))
-        centres.append(points[i][0])
-        best = [min(best[j], round(sum((a - b) ** 2 for a, b in zip(points[j][0], points[i][0])), 9)) for j in range(len(points))]
+        centres.append(_farthest(distinct, cols, centres))
     return centres
 
 
-def _neg_key(key: str) -> tuple:
-    # max() picks the largest distance; among equal distances the smallest text wins
-    return tuple(-ord(ch) for ch in key) + (1,)
-
-
 def _farthest(distinct: DataFrame, cols: list[str], centres: list[list[float]]) -> list[float]:
     dist = F.array_min(_distances(_vector(cols), centres))
     row = distinct.orderBy(dist.desc(), F.col("vkey")).first()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -491,11 +492,13 @@ def _saved_model(spark: SparkSession, folder: str, cutoff: date = AS_OF):
     """The saved timing model of this input and cutoff, trained and saved when missing."""
     path = _model_path(spark, folder, cutoff)
     try:
-        return tm.load_model(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         model, _ = _fit(spark, folder, cutoff)
         tm.save_model(model, path)
-        return tm.load_model(path)
+    return tm.load_model(path)
 
 
 def train_timing_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -248,7 +248,7 @@ class Recommender:
     def union_actual_predicted(self, ratio: float | None = None) -> DataFrame:
         s = self.settings
         predicted = self.hybrid_scores(ratio)
-        if s.top_n is not None:
+        if s.top_n is not None and s.product is None:  # one product's audience is every customer
             predicted = top_per_customer(predicted, "score", s.top_n)
         actual = self.ratings.select(
             "customer_id", "product_code", "n_orders", "n_inclusions", F.col("rate").alias("score"), F.lit(1).alias("is_actual")

@@ -34,8 +34,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def stable_folder(spark: SparkSession, name: str) -> str:
-    """A folder under the checkpoint folder that later runs of the same session can find again."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/basketcast-store/{name}"
+    """A folder under ``spark.checkpoint.dir`` that later runs find again, those of other applications too.
+
+    Spark's own checkpoint folder has a part that differs for each application; that is used only where the
+    setting names no folder, as in local sessions.
+    """
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_dir(spark)
+    return f"{named.rstrip('/')}/basketcast-store/{name}"
 
 
 def keep_partitioned(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
@@ -43,11 +48,12 @@ def keep_partitioned(df: DataFrame, *cols: str, partitions: int | None = None) -
 
     The written table cuts the lineage (a lost executor re-reads files instead of
     recomputing), and its buckets tell Spark the rows are hash-partitioned by ``cols``,
-    so later aggregates, windows and joins keyed by them need no shuffle of their own.
+    so later aggregates, windows and joins keyed by them need no shuffle of their own. There are as many
+    buckets as shuffle partitions, and rows are dealt to them before the write: a bucket is one file.
     """
     spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"basketcast_kept_{uuid.uuid4().hex[:12]}"
     path = f"{checkpoint_dir(spark).rstrip('/')}/basketcast-kept/{name}"
-    df.write.format("parquet").bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(name)
+    df.repartition(n, *cols).write.format("parquet").bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(name)
     return spark.table(name)

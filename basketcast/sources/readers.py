@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketcast.sources.schemas import (
     PRODUCT_TRAITS_SCHEMA,
@@ -27,6 +28,17 @@ def _require_columns(spark: SparkSession, path: str, fmt: str, required: list[st
         raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV file by column name: columns may be in any order, and others are left out.
+
+    A value that doesn't fit its column's type is null; a missing column is an error.
+    """
+    rows = spark.read.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    if missing := [c for c in schema.fieldNames() if c not in rows.columns]:
+        raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_receipt_lines(
     spark: SparkSession, path: str, required: list[str] | None = None
 ) -> DataFrame:
@@ -39,7 +51,7 @@ def read_receipt_lines(
 def read_product_traits(spark: SparkSession, path: str) -> DataFrame:
     """Read hand-entered product traits (Parquet or headed CSV) with the declared schema."""
     if path.endswith(".csv"):
-        return spark.read.schema(PRODUCT_TRAITS_SCHEMA).option("header", True).csv(path)
+        return _read_csv(spark, path, PRODUCT_TRAITS_SCHEMA)
     _require_columns(spark, path, "parquet", PRODUCT_TRAITS_SCHEMA.fieldNames())
     return spark.read.schema(PRODUCT_TRAITS_SCHEMA).parquet(path)
 
@@ -71,11 +83,8 @@ def validate_product_traits(traits: DataFrame) -> DataFrame:
 def read_timing_classes(spark: SparkSession, path: str) -> DataFrame:
     """Read the scored-customer file with every column as text (Parquet or headed CSV)."""
     if path.endswith(".csv"):
-        return (
-            spark.read.schema(TIMING_CLASSES_SCHEMA)
-            .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .csv(path)
-        )
+        return _read_csv(spark, path, TIMING_CLASSES_SCHEMA)
+    _require_columns(spark, path, "parquet", TIMING_CLASSES_SCHEMA.fieldNames())
     return spark.read.schema(TIMING_CLASSES_SCHEMA).parquet(path)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +43,15 @@ class StreamPaths:
 
 
 def receipt_stream(spark: SparkSession, folder: str, name: str = "receipt_lines.parquet", files_per_batch: int = 64) -> DataFrame:
-    """Stream of raw receipt lines: files named ``name`` (a glob) in ``folder``, oldest first,
-    at most ``files_per_batch`` files per micro-batch."""
+    """Stream of raw receipt lines, oldest file first, at most ``files_per_batch`` files per micro-batch.
+
+    ``name`` (a glob) names the table in ``folder``: files, or folders of part files. As a glob, the path may
+    be that of a single file, which a stream would refuse otherwise.
+    """
     return (
         spark.readStream.schema(RECEIPT_LINES_SCHEMA)
-        .option("pathGlobFilter", name)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{{{name}}}")
     )
 
 
@@ -60,9 +63,12 @@ def _run(writer, available_now: bool = True):
 
 
 def _read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """All batches written so far; none before the first."""
     try:
         return spark.read.schema(schema).parquet(f"{output}/batch=*")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -161,8 +167,8 @@ DAILY_PARTS = "day date, product_code string, order_id bigint, gross_sales doubl
 def start_daily_product_sales(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Per (day, product, order) sales of distinct ordinary lines, kept current by key."""
     lines = (
-        stream.dropDuplicates(LINE_KEY)
-        .where(F.col("modification_product_code") == F.lit("N/A"))
+        stream.where(F.col("modification_product_code") == F.lit("N/A"))
+        .dropDuplicates(LINE_KEY)
         .select(
             business_day("business_date").alias("day"),
             F.col("child_product_code").alias("product_code"),
