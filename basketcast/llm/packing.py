@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from basketcast.llm.spans import small_parts
 from basketcast.llm.tokens import encoder
 
 POOL_TOKENS = 4_000_000
@@ -122,7 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                     out.append((doc, start, len(ids), ids.tobytes(), n_tokens, next_id, at))
                     at += len(ids)
                 next_id += 1
-                if len(out) >= 4096:
+                if len(out) >= 1024:
                     yield batch_of(out)
                     out = []
             if out:
@@ -146,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                 loose = []
             pool, waiting = loose, sum(len(p[3]) for p in loose)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_parts(whole, 1)):
             kind = batch.column(0).type
             ids, bounds = encode.ids(batch.column(1))
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

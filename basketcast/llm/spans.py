@@ -6,10 +6,12 @@ bytes of text (or one longer word), whatever the length of the texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -26,6 +28,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def small_parts(batch: pa.RecordBatch, column: int, most: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``most`` bytes of text, or one longer text."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        before = upto[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(upto, before + most, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 @lru_cache(maxsize=2)
 def _byte_values(lower: bool) -> np.ndarray:
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)

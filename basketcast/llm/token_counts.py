@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.llm.spans import small_parts
 from basketcast.llm.tokens import encoder
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -58,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     )
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_parts(whole, 1)):
             _, bounds = encoder(tokenizer).ids(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(bounds), pa.int64())], ["digest", "n_tokens"])
 
