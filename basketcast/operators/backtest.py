@@ -98,3 +98,19 @@ def backtest(ranked: DataFrame, universe_lines: DataFrame, size: int = 10) -> Da
     """Hit-rate table of a ranked recommendation table against the next orders."""
     pairs = evaluation_pairs(universe_lines, recommendation_baskets(ranked, size))
     return hit_rate_summary(basket_size_success(recommendation_hits(pairs, size)))
+
+
+def lift_over_fixed_basket(pairs: DataFrame, basket: list[str], size: int = 10) -> DataFrame:
+    """Customers whose next order their own basket hits, and those whom one ``basket`` offered to all hits, by basket size."""
+    fixed = F.array(*[F.lit(p) for p in basket]).cast("array<string>")
+    hits = pairs.select(hit_flags("ordered", "recommended", size).alias("own"), hit_flags("ordered", fixed, size).alias("fixed"))
+    sizes = range(1, size + 1)
+    totals = hits.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.coalesce(F.sum(prefix_success(side, n)), F.lit(0)).cast("bigint").alias(f"{side}_{n}") for side in ("own", "fixed") for n in sizes],
+    )
+    rows = [
+        F.struct(F.lit(n).alias("basket_size"), F.col("n").alias("n_customers"), F.col(f"own_{n}").alias("personal_hits"), F.col(f"fixed_{n}").alias("best_seller_hits"))
+        for n in sizes
+    ]
+    return totals.select(F.inline(F.array(*rows))).withColumn("lift", F.try_divide(F.col("personal_hits").cast("double"), F.col("best_seller_hits").cast("double")))

@@ -8,11 +8,12 @@ against the first order after the as-of date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast import DEFAULT_AS_OF
@@ -280,6 +281,24 @@ class Recommender:
             ranked = self.class_targeted(scored_classes(self.spark, self.classes_path), s.timing_class, ranked)
         return ranked
 
+    def ranked_by_ratio(self, ratios: Sequence[float]) -> DataFrame:
+        """Actual and predicted rows ranked per customer at each content ratio, in one pass over the candidates.
+
+        ``rank`` counts all rows, ``new_rank`` only products that the customer never ordered.
+        """
+
+        def scored(score) -> Column:
+            return F.inline(F.array(*[F.struct(F.lit(float(r)).alias("content_ratio"), score(float(r)).alias("score")) for r in ratios]))
+
+        actual = self.ratings.select("customer_id", "product_code", F.lit(1).alias("is_actual"), scored(lambda r: F.col("rate")))
+        predicted = self.candidate_inputs.select(
+            "customer_id", "product_code", F.lit(0).alias("is_actual"),
+            scored(lambda r: F.lit(1.0 - r) * F.col("collaborative") + F.lit(r) * F.col("content")),
+        )
+        order = Window.partitionBy("customer_id", "content_ratio").orderBy(score_key("score").desc(), F.col("is_actual").desc(), F.col("product_code").asc())
+        new = F.sum(1 - F.col("is_actual")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return actual.unionByName(predicted).withColumn("rank", F.row_number().over(order).cast("int")).withColumn("new_rank", new.cast("int"))
+
     def class_targeted(self, classes: DataFrame, timing_class: int, ranked: DataFrame | None = None) -> DataFrame:
         """Rows of customers whose scored class is ``timing_class``, with that class attached."""
         ranked = self.recommendations() if ranked is None else ranked

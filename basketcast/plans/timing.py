@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import DEFAULT_AS_OF
-from basketcast.functions.columns import SEGMENTS, timing_text, value_segment
+from basketcast.functions.columns import SEGMENTS, business_day, timing_text, value_segment
 from basketcast.operators import timing_features as tf
 from basketcast.operators.cleaning import purchase_lines
 from basketcast.operators.kmeans import fit_kmeans_1d, label_1d
@@ -40,13 +40,15 @@ SEGMENT_INDICATORS = [("segment_high", SEGMENTS[2]), ("segment_low", SEGMENTS[0]
 
 
 class TimingFeatures:
-    """Features of every history customer at one cutoff date."""
+    """Features of every history customer at one cutoff date; lines after ``until`` are never read."""
 
-    def __init__(self, spark: SparkSession, lines_path: str, cutoff: date = DEFAULT_AS_OF, rfm_clusters: int = 3):
+    def __init__(self, spark: SparkSession, lines_path: str, cutoff: date = DEFAULT_AS_OF, rfm_clusters: int = 3, until: date | None = None):
         self.spark = spark
         self.cutoff = cutoff
         self.k = rfm_clusters
         self.raw = read_receipt_lines(spark, lines_path, required=TIMING_INPUT_COLUMNS)
+        if until is not None:
+            self.raw = self.raw.where(business_day("business_date") <= F.lit(until))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -166,6 +168,22 @@ def accuracy_by_split(predicted: DataFrame) -> DataFrame:
     ).orderBy(F.col("split").desc())
 
 
+def accuracy_by_class(predicted: DataFrame) -> DataFrame:
+    """Per timing class and for all: customers who are in it, are predicted in it, and both."""
+    actual, guess = F.col("label"), F.col("predicted_class")
+    totals = predicted.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(actual == guess).alias("agree"),
+        *[F.count_if(test).alias(f"{name}_{c}") for c in (0, 1, 2) for name, test in (("actual", actual == c), ("guess", guess == c), ("both", (actual == c) & (guess == c)))],
+    )
+    groups = [(str(c), f"actual_{c}", f"guess_{c}", f"both_{c}") for c in (0, 1, 2)] + [("all", "n", "n", "agree")]
+    rows = [
+        F.struct(F.lit(name).alias("timing_class"), F.col(a).alias("n_actual"), F.col(g).alias("n_predicted"), F.col(b).alias("n_correct"))
+        for name, a, g, b in groups
+    ]
+    return totals.select(F.inline(F.array(*rows))).withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_predicted").cast("double")))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save the model, replacing an earlier one at the same path."""
     model.write().overwrite().save(path)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketcast.plans import jobs, oracles
+from basketcast.plans import jobs, oracles, reports
 from basketcast.streaming import jobs as stream_jobs
 from compare import compare, duckdb_rows
 
@@ -11,6 +11,8 @@ SQL = oracles.load_all()
 
 def job(name):
     """The job registered under ``name``: a batch job, or else a streaming job."""
+    if name in vars(reports):
+        return getattr(reports, name)
     f = getattr(jobs, f"{name}_job", None) or getattr(jobs, name, None)
     if f is None or f.__module__ != jobs.__name__:
         f = getattr(stream_jobs, name)
