@@ -191,17 +191,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     small = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(1 + 4 * total // CELL_SHINGLES)).alias("cell"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     part = F.pmod("node", "parts").cast("int")
     large = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.col("root").alias("cell"), F.least(part, j).alias("i"), F.greatest(part, j).alias("j")))
-    placed = members.join(split, "root", "left").select("node", "root", "holder", F.explode(F.when(F.col("parts").isNull(), small).otherwise(large)).alias("at"))
+    cells = F.when(F.col("parts").isNull(), small).otherwise(large)
+    placed = members.join(split, "root", "left").select("node", "root", "holder", cells.alias("at"))
 
     def take_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, flat, bounds in parts(batches):
             right = _digests(flat, bounds) == part.column(0).to_numpy()
             sets = [flat[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            full = pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
+            full = pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(sets, pa.binary())], ["node", "root", "at", "shingles"])
             yield full.filter(pa.array(right))
 
-    wanted = members.select("node", "holder").hint("shuffle_hash")
-    sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("holder"))).select("node", "text").mapInArrow(take_sets, "node long, shingles binary")
+    # a text already knows its cells when its set is taken, so that the wide sets are shuffled only once
+    located = texts.join(placed.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("holder"))).select("node", "root", "at", "text")
+    sets = located.mapInArrow(take_sets, "node long, root long, at array<struct<cell: long, i: int, j: int>>, shingles binary")
+    sets = sets.select("node", "root", "shingles", F.explode("at").alias("at")).select("node", "root", "shingles", "at.*")
 
     def join_cell(cell: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -211,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
             found.append(pd.DataFrame({"a": nodes, "b": nodes[group]}))
         return pd.concat(found)
 
-    links = kept(sets.join(placed.select("node", "root", "at.*"), "node").groupBy("cell", "i", "j").applyInPandas(join_cell, "a long, b long"), "links")
+    links = kept(sets.groupBy("cell", "i", "j").applyInPandas(join_cell, "a long, b long"), "links")
     groups = components(links, f"{folder}/groups").select("node", "root")
     grouped = known.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.filter("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))
