@@ -8,7 +8,7 @@ pivots.
    of all shingles, rare ones first, decides which region it is in. Two sets within the limit may differ in so
    many shingles only that the first shingle they share is among the first ``n - ceil(t n) + 1`` of each: a set
    goes to the regions of that many shingles.
-2. Regions that share a set form a block. A block is divided in the same way by its own counts, until its parts
+2. A region is cut by size where no link is possible across. What then shares a set forms a block. A block is divided in the same way by its own counts, until its parts
    stay whole. There pivots are texts: the distances of all others to a pivot bound the distances between them by
    the triangle inequality, so most pairs are never compared.
 """
@@ -177,10 +177,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
             _, first = np.unique(nodes := _digests(flat, bounds), return_index=True)
             shingles, owner = _first_shingles(flat, bounds, *shared.value, percent)
             once = np.isin(owner, first)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[once].view(np.int64)), pa.array(nodes[owner[once]])], ["shingle", "node"])
-
-    in_region = W.partitionBy("shingle").orderBy("node").rowsBetween(W.unboundedPreceding, W.currentRow)
-    near = texts.select("text").mapInArrow(regions, "shingle long, node long").select("node", F.first("node").over(in_region).alias("hub")).filter("node <> hub")
+            owner = owner[once]
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[once].view(np.int64)), pa.array(nodes[owner]), pa.array(np.diff(bounds)[owner])], ["shingle", "node", "n"])
+
+    # only sets of similar sizes can link: a region is cut where the next larger set is too large
+    in_region = W.partitionBy("shingle").orderBy("n", "node")
+    begins = F.coalesce(100 * F.lag("n").over(in_region) < percent * F.col("n"), F.lit(True))
+    placed = texts.select("text").mapInArrow(regions, "shingle long, node long, n long").withColumn("begin", F.when(begins, F.col("node")))
+    hub = F.last("begin", ignorenulls=True).over(in_region.rowsBetween(W.unboundedPreceding, W.currentRow))
+    near = placed.select("node", hub.alias("hub")).filter("node <> hub")
     blocks = components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")), f"{folder}/blocks")
 
     holders = known.filter("n > 0").groupBy("node").agg(F.min("id").alias("holder"), F.first("n").alias("n"))
