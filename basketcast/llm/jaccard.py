@@ -59,11 +59,12 @@ def _split(flat: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     ``flat`` numbers the shingles from 0. In a region only sets of similar sizes can link, so it is cut where the
     next larger set is too large.
     """
-    n, counts = np.diff(bounds), np.bincount(flat)
-    owner = np.repeat(np.arange(len(n)), n)
+    n, counts = np.diff(bounds), np.bincount(flat).astype(np.int32)
+    owner = np.repeat(np.arange(len(n), dtype=np.int32), n)
     order = np.lexsort([flat, counts[flat], owner])
-    rank = np.arange(len(flat)) - np.repeat(bounds[:-1], n)
-    taken = order[rank < np.repeat(n - -(-percent * n // 100) + 1, n)]
+    first = np.arange(len(flat), dtype=np.int32) < np.repeat((bounds[:-1] + n - -(-percent * n // 100) + 1).astype(np.int32), n)
+    taken = order[first]
+    del order, first
     taken = taken[np.lexsort([n[owner[taken]], flat[taken]])]
     a, b, same = owner[taken][:-1], owner[taken][1:], flat[taken][:-1] == flat[taken][1:]
     a, b = (x[same & (100 * n[a] >= percent * n[b])] for x in (a, b))
@@ -76,6 +77,21 @@ def _split(flat: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     return part
 
 
+def _numbered(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles numbered from 0, and how many different ones there are.
+
+    Like ``np.unique`` with its inverse, in about half the memory: a cell has far fewer than 2 ** 31 shingles.
+    """
+    order = np.argsort(shingles)
+    shingles = shingles[order]
+    new = np.concatenate([np.zeros(1, bool), shingles[1:] != shingles[:-1]])
+    del shingles
+    number = np.cumsum(new, dtype=np.int32)
+    flat = np.empty(len(order), np.int32)
+    flat[order] = number
+    return flat, int(number[-1]) + 1
+
+
 def join_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of one set of its group; sets link where 100 |A and B| >= percent |A or B|.
 
@@ -83,11 +99,11 @@ def join_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """
     if len(sets) == 1:
         return np.zeros(1, np.int64)
-    universe, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    flat, universe = _numbered(np.concatenate(sets))
     bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
     part = _split(flat, bounds, percent)
     if not part.any():
-        return _grow_groups(np.split(flat, bounds[1:-1]), len(universe), percent)
+        return _grow_groups(np.split(flat, bounds[1:-1]), universe, percent)
     group, order = np.empty(len(sets), np.int64), np.argsort(part, kind="stable")
     for members in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
         group[members] = members[join_block([sets[i] for i in members], percent)]
