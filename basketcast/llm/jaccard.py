@@ -8,9 +8,11 @@ pivots.
    of all shingles, rare ones first, decides which region it is in. Two sets within the limit may differ in so
    many shingles only that the first shingle they share is among the first ``n - ceil(t n) + 1`` of each: a set
    goes to the regions of that many shingles.
-2. A region is cut by size where no link is possible across. What then shares a set forms a block. A block is divided in the same way by its own counts, until its parts
-   stay whole. There pivots are texts: the distances of all others to a pivot bound the distances between them by
-   the triangle inequality, so most pairs are never compared.
+2. A region is cut by size where no link is possible across. What then shares a set forms a block. From a large
+   block go the sets with so many shingles of their own that no other set can be within the limit.
+3. A block is divided in the same way by its own counts, until its parts stay whole. There pivots are texts: the
+   distances of all others to a pivot bound the distances between them by the triangle inequality, so most pairs
+   are never compared.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from basketcast.llm.spans import mix, shingle_sets
 from basketcast.session import run_folder
 
 FREQUENT = 500_000
-CELL_SHINGLES = 8_000_000
+CELL_SHINGLES = 3_000_000
 
 
 def _digests(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -152,8 +154,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
 
     Equal sets are one set from the start. Counts of frequent shingles only set the order of regions, not the
     result, so they may be rough: those repeated within an Arrow batch are counted, and the ``FREQUENT`` most
-    frequent are kept. A block whose sets have over ``CELL_SHINGLES`` shingles is joined part by part, each pair of
-    parts in a task. Sets and shingles are known by 64-bit hashes.
+    frequent are kept. A block whose sets have over ``CELL_SHINGLES`` shingles first loses the sets that have no links,
+    by exact counts; if it is still as large, it is joined part by part, each pair of parts in a task. Sets and shingles are known by 64-bit hashes.
 
     Returns the id column, ``n_shingles`` and ``component_id`` (the smallest id in the group), a row for each input row.
     Of repeated ids each row has its own set; an empty table gives no rows. Only the two named columns are read.
@@ -206,8 +208,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
 
     holders = known.filter("n > 0").groupBy("node").agg(F.min("id").alias("holder"), F.first("n").alias("n"))
     members = kept(blocks.join(holders, "node"), "members")
-    sizes = members.groupBy("root").agg(F.sum("n").alias("total"))
-    split = kept(sizes.filter(F.col("total") > CELL_SHINGLES).select("root", F.ceil(F.col("total") / CELL_SHINGLES).cast("int").alias("parts")), "split")
+
+    def too_large() -> DataFrame:
+        return members.groupBy("root").agg(F.sum("n").alias("total")).filter(F.col("total") > CELL_SHINGLES)
+
+    def own_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, flat, bounds in parts(batches):
+            node, n = part.column(0).to_numpy(), np.diff(bounds)
+            right = np.repeat(_digests(flat, bounds) == node, n)
+            yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)[right]), pa.array(np.repeat(node, n)[right])], ["shingle", "node"])
+
+    # two linked sets share ceil(t n) shingles at least, so a set with more than n - ceil(t n) that no other holds has no links
+    crowded = kept(members.join(too_large(), "root").select("node", "holder"), "crowded")
+    held = texts.join(crowded, F.col("id").eqNullSafe(F.col("holder"))).select("node", "text").mapInArrow(own_shingles, "shingle long, node long")
+    owners = held.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).filter("node = other")
+    apart = owners.groupBy("node").agg(F.count("*").alias("own")).join(members, "node").filter(F.col("own") > F.col("n") - F.ceil(percent * F.col("n") / 100))
+    members = kept(members.join(kept(apart.select("node"), "apart"), "node", "left_anti"), "linkable")
+
+    split = kept(too_large().select("root", F.ceil(F.col("total") / CELL_SHINGLES).cast("int").alias("parts")), "split")
     total = members.agg(F.sum("n")).first()[0] or 0
     small = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(1 + 4 * total // CELL_SHINGLES)).alias("cell"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     part = F.pmod("node", "parts").cast("int")

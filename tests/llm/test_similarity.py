@@ -40,7 +40,7 @@ def edited_texts():
     return texts
 
 
-@pytest.mark.parametrize("cell", [8_000_000, 900])
+@pytest.mark.parametrize("cell", [3_000_000, 900])
 def test_groups_are_those_of_all_pairs(spark, monkeypatch, cell):
     monkeypatch.setattr(jaccard, "CELL_SHINGLES", cell)  # small cells: large blocks are joined part by part
     texts = edited_texts()
