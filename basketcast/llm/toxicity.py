@@ -48,11 +48,15 @@ class SeverityModel:
         """
         features, texts_with = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_counts=True)
         features = features[texts_with >= LEAST_TEXTS]
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        flat = np.concatenate([*texts, np.zeros(0, np.uint64)])
-        place = np.minimum(np.searchsorted(features, flat), max(0, len(features) - 1))
-        known = features[place] == flat if len(features) else np.zeros(len(flat), bool)
-        row, place = row[known], place[known]
+        # text by text and, below, in slices: the arrays over all features of all texts are large
+        places = []
+        for text in texts:
+            at = np.searchsorted(features, text).astype(np.int32)
+            places.append(at[features.take(at, mode="clip") == text] if len(features) else at[:0])
+        row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(p) for p in places])
+        place = np.concatenate([*places, np.zeros(0, np.int32)])
+        del places, texts_with
+        slices = [slice(at, at + 1_000_000) for at in range(0, len(row), 1_000_000)]
         cuts = int(grades.max(initial=0))
         above = (grades[:, None] > np.arange(cuts)).mean(0) if len(grades) else np.zeros(0)
         start = np.log((1 - above + 1e-6) / (above + 1e-6))
@@ -65,7 +69,7 @@ class SeverityModel:
 
         for step in range(1, steps + 1 if cuts else 1):
             t = thresholds(x)
-            score = np.bincount(row, x[:n][place], len(texts))
+            score = sum((np.bincount(row[s], x[:n][place[s]], len(texts)) for s in slices), np.zeros(len(texts)))
             over = 1 / (1 + np.exp(np.clip(np.concatenate([[-np.inf], t, [np.inf]]) - score[:, None], -500, 500)))
             low, high = over[np.arange(len(texts)), grades], over[np.arange(len(texts)), grades + 1]
             chance = np.maximum(low - high, 1e-9)
@@ -74,7 +78,8 @@ class SeverityModel:
             np.add.at(by_cut, grades, low * (1 - low) / chance / len(texts))
             np.add.at(by_cut, grades + 1, -high * (1 - high) / chance / len(texts))
             later = np.cumsum(by_cut[1:-1][::-1])[::-1]
-            gradient = np.concatenate([np.bincount(place, by_score[row], n) + 3 / len(texts), later[:1], later[1:] * np.exp(x[n + 1 :])])
+            by_feature = sum((np.bincount(place[s], by_score[row[s]], n) for s in slices), np.zeros(n))
+            gradient = np.concatenate([by_feature + 3 / len(texts), later[:1], later[1:] * np.exp(x[n + 1 :])])
             first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
             x -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
             np.maximum(x[:n], 0, out=x[:n])
@@ -100,34 +105,42 @@ def severity_grades(texts: list[np.ndarray], toxic: np.ndarray, most: int = 3) -
     A toxic text's grade is the number of different words and beginnings in it that occur in several toxic
     texts and in no other, in equal steps over the toxic texts.
     """
-    flat, row = np.concatenate([*texts, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    features, which = np.unique(flat, return_inverse=True)
-    bad = np.bincount(which, toxic[row], len(features))
-    telling = (bad >= LEAST_TEXTS) & (bad == np.bincount(which, minlength=len(features)))
-    count = np.bincount(row, telling[which], len(texts))
-    own = count[toxic > 0]
+    none = np.zeros(0, np.uint64)
+    telling, held = np.unique(np.concatenate([*(t for t, bad in zip(texts, toxic) if bad), none]), return_counts=True)
+    telling = np.setdiff1d(telling[held >= LEAST_TEXTS], np.concatenate([*(t for t, bad in zip(texts, toxic) if not bad), none]))
+    own = np.array([np.isin(t, telling).sum() for t, bad in zip(texts, toxic) if bad])
     cuts = np.quantile(own, np.arange(1, most) / most) if len(own) else np.zeros(0)
-    return np.where(toxic > 0, 1 + np.searchsorted(cuts, count, "left"), 0).astype(np.int64)
+    grades = np.zeros(len(texts), np.int64)
+    grades[toxic > 0] = 1 + np.searchsorted(cuts, own, "left")
+    return grades
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> SeverityModel:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their id.
 
-    Rows without a label or text teach nothing. Only sets of feature hashes come to the driver.
+    Rows without a label or text teach nothing. Only sets of feature hashes come to the driver, and of these only
+    features that ``LEAST_TEXTS`` toxic texts hold: the penalty keeps the weights of all others at 0.
     """
     chosen = labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label")).dropDuplicates([id_col])
     chosen = chosen.join(docs.filter(F.col(text_col).isNotNull()).select(id_col).distinct(), id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample)
 
-    def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def features(batches: Iterable[pa.RecordBatch], known: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, text = text_features(batch.column(1))
+            if known is not None:
+                held = np.isin(flat, known)
+                flat, text = flat[held], text[held]
             order = np.lexsort([flat, text])
             flat, text = flat[order], text[order]
             new = np.concatenate([[True], (flat[1:] != flat[:-1]) | (text[1:] != text[:-1])]) if len(flat) else np.zeros(0, bool)
             flat, cuts = flat[new], np.searchsorted(text[new], np.arange(len(batch) + 1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["label", "features"])
 
-    found = docs.join(F.broadcast(chosen), id_col).select("label", text_col).mapInArrow(features, "label int, features binary").collect()
+    labelled = docs.join(F.broadcast(chosen), id_col).select("label", text_col)
+    toxic = labelled.filter("label > 0").mapInArrow(features, "label int, features binary").collect()
+    held, texts_with = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["features"], np.uint64) for r in toxic)]), return_counts=True)
+    known = docs.sparkSession.sparkContext.broadcast(held[texts_with >= LEAST_TEXTS])
+    found = labelled.mapInArrow(lambda batches: features(batches, known.value), "label int, features binary").collect()
     texts = [np.frombuffer(r["features"], np.uint64) for r in found]
     return SeverityModel.fit(texts, severity_grades(texts, np.array([r["label"] > 0 for r in found], np.int64)))
 
