@@ -15,12 +15,18 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Where a credential is named in other words than in ASSIGN, and its value.
+#: Where a credential is named in other words than in ASSIGN, and its value. Names may have a prefix, as in DB_PASSWORD, but
+#: "compass" and the like are none. In prose, too, words follow "bearer", so outside a header the value needs a digit or a later capital.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|(?:private|access|auth)[ _-]?key|bearer)["']?\x20{0,3}(?:[:=]|=>|\bis\b)\x20{0,3}["']?([!-~]{6,200})""",
-    re.IGNORECASE | re.ASCII,
+    r"""(?:
+        (?:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass|pwd|secret|token|credentials?|(?:api|private|access|auth|secret)[\x20_-]?key|bearer)
+        ["']?\x20{0,3}(?:[:=]|=>|\bis\b)\x20{0,3}["']?(?:bearer\x20{1,3})?
+        |authorization["']?\x20{0,3}[:=]\x20{0,3}["']?(?:bearer|basic|token)\x20{1,3}
+        |\bbearer\x20{1,3}(?=[!-~]+(?-i:[0-9A-Z])|[0-9])
+    )([!-~]{6,200})""",
+    re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
-NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer")
+NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer", "authorization")
 
 #: Words that guessing tools try first, most common first.
 COMMON = (
@@ -82,11 +88,15 @@ def secret_spans(text: str, least_guesses: float = 10.0) -> list[tuple[str, int,
     if any(name in low for name in NAMES):
         assigned = [m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         found += [("assign", *s) for s in assigned]
-        for m in CONTEXT.finditer(text):
+        m = CONTEXT.search(text)
+        while m:
             value = m[1].rstrip("\"'.,;:!?)")
             start, end = m.start(1), m.start(1) + len(value)
+            again = max(start, m.end() - 20)  # the end of what is no such secret may name one itself
             if not any(a <= start and end <= b for a, b in assigned) and guess_cost(value) >= least_guesses:
                 found.append(("guess", start, end))
+                again = m.end()
+            m = CONTEXT.search(text, again)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

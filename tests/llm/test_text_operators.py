@@ -108,6 +108,29 @@ def test_secret_patterns_and_guess_costs(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "before, secret, after",
+    [
+        # all credentials here are made up for the test
+        ("aws_secret_access_key = ", "wJq7+rXt/FEMI9K7MDbN/bPxRfiCYzzExaMpLeK3", "\n"),
+        ("export DB_PASSWORD=", "p@9!xKv#2Lq$", " # local"),
+        ("dbpass2 is no name, dbpass: ", "p@9!xKv#2Lq$", ""),
+        ("curl -H 'Authorization: Bearer ", "mF_9.B5f-4.1JqM", "' x"),
+        ("Authorization: Basic ", "bWFkZTp1cC1mb3ItdGVzdA==", ""),
+        ("sent with bearer ", "mF_9.B5f-4.1JqM", ""),
+        ("access_token: Bearer ", "mF_9.B5f-4.1JqM", ""),
+        ("my_secret: password is ", "Xk#9v!Lq2$wT", " now"),
+    ],
+)
+def test_credentials_named_with_a_prefix_or_in_a_header(before, secret, after):
+    found = secrets.secret_spans(before + secret + after)
+    assert [s for s in found if s[0] == "guess"] == [("guess", len(before), len(before + secret))]
+
+
+def test_prose_beside_names_is_no_secret():
+    assert secrets.secret_spans("The standard bearer understands that the compass is magnificent; authorization is required.") == []
+
+
 LANGUAGES = {"en": "the of and that with this thing ring", "fr": "que les été dans pour être avec où", "de": "über nicht sch ung keit der und ein"}
 
 
