@@ -17,13 +17,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Where a credential is named in other words than in ASSIGN, and its value. Names may have a prefix, as in DB_PASSWORD, but
 #: "compass" and the like are none. In prose, too, words follow "bearer", so outside a header the value needs a digit or a later capital.
+#: A value goes on to its closing quote, or else to the end of the visible characters.
 CONTEXT = re.compile(
     r"""(?:
         (?:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass|pwd|secret|token|credentials?|(?:api|private|access|auth|secret)[\x20_-]?key|bearer)
-        ["']?\x20{0,3}(?:[:=]|=>|\bis\b)\x20{0,3}["']?(?:bearer\x20{1,3})?
+        ["']?\x20{0,3}(?:[:=]|=>|\bis\b)\x20{0,3}(?P<quote>["'])?(?:bearer\x20{1,3})?
         |authorization["']?\x20{0,3}[:=]\x20{0,3}["']?(?:bearer|basic|token)\x20{1,3}
         |\bbearer\x20{1,3}(?=[!-~]+(?-i:[0-9A-Z])|[0-9])
-    )([!-~]{6,200})""",
+    )(?P<value>(?(quote)[!-~]*?(?=(?P=quote)(?:[],;:)}>]|[^!-~]|\Z))|(?!))|[!-~]{6,})""",
     re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
 NAMES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer", "authorization")
@@ -79,6 +80,15 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def takes_guesses(value: str, least: float) -> bool:
+    """Whether ``guess_cost`` of a value is ``least`` or more; of most long values only the start is looked at.
+
+    A whole value costs at most 20 less than its start: a part that the cut goes through has up to 9 characters
+    before it, of 2 each.
+    """
+    return (len(value) > 200 and guess_cost(value[:200]) >= least + 20) or guess_cost(value) >= least
+
+
 def secret_spans(text: str, least_guesses: float = 10.0) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, end exclusive, ordered by start and kind."""
     low = text.lower()
@@ -90,10 +100,11 @@ def secret_spans(text: str, least_guesses: float = 10.0) -> list[tuple[str, int,
         found += [("assign", *s) for s in assigned]
         m = CONTEXT.search(text)
         while m:
-            value = m[1].rstrip("\"'.,;:!?)")
-            start, end = m.start(1), m.start(1) + len(value)
+            closed = m["quote"] and text.startswith(m["quote"], m.end())
+            value = m["value"] if closed else m["value"].rstrip("\"'.,;:!?)")
+            start, end = m.start("value"), m.start("value") + len(value)
             again = max(start, m.end() - 20)  # the end of what is no such secret may name one itself
-            if not any(a <= start and end <= b for a, b in assigned) and guess_cost(value) >= least_guesses:
+            if not any(a <= start and end <= b for a, b in assigned) and takes_guesses(value, least_guesses):
                 found.append(("guess", start, end))
                 again = m.end()
             m = CONTEXT.search(text, again)

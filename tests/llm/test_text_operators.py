@@ -127,6 +127,17 @@ def test_credentials_named_with_a_prefix_or_in_a_header(before, secret, after):
     assert [s for s in found if s[0] == "guess"] == [("guess", len(before), len(before + secret))]
 
 
+def test_long_credentials_are_covered_whole():
+    # all credentials here are made up for the test
+    rng = random.Random(8)
+    key = "".join(rng.choices("abcdefghijkmnopqrstuvwxyzABCDEFGH0123456789+/", k=5000))
+    assert secrets.secret_spans(f"private_key: {key[:400]} end") == [("guess", 13, 413)]
+    assert secrets.secret_spans(f"bearer: {key}") == [("guess", 8, 5008)]
+    assert secrets.secret_spans("passphrase: " + "z" * 5000) == []
+    # without spaces around it, a quoted value still ends at its quote
+    assert secrets.secret_spans(f'{{"auth_key":"{key[:300]}","note":"plain","pwd":"Xk#9v"!Lq2$wT!"}}') == [("guess", 13, 313), ("guess", 337, 337 + len("Xk#9v\"!Lq2$wT!"))]
+
+
 def test_prose_beside_names_is_no_secret():
     assert secrets.secret_spans("The standard bearer understands that the compass is magnificent; authorization is required.") == []
 
