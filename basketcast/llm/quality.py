@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \\u0009-\\u000D"
+#: Thai to Myanmar, Khmer, Chinese and Japanese with their punctuation: scripts without spaces between words.
+UNSPACED = "\\u0E00-\\u109F\\u1780-\\u17FF\\u3000-\\u30FF\\u31F0-\\u31FF\\u3400-\\u4DBF\\u4E00-\\u9FFF\\uF900-\\uFAFF\\uFF00-\\uFFEF\\x{20000}-\\x{3FFFF}"
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,8 @@ RULES = (
     Rule("repeated_words", "100 * n_repeat_words > 50 * n_words"),
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("duplicate_lines", "10 * n_dup_lines > 3 * n_lines"),
-    Rule("word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
+    # runs between spaces are words only where the script puts spaces between words
+    Rule("word_length", "2 * n_unspaced <= word_chars and (word_chars < 2 * n_words or word_chars > 15 * n_words)"),
 )
 
 #: Versions of the policy: the rules that reject a document.
@@ -51,7 +54,7 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns the id column, the measurements and ``failures``, a row for each input row; a null text is
     measured as empty and fails ``few_words``. ``n_repeat_words`` counts the words inside 3-word windows
     that occur twice or more in the text, ``n_dup_lines`` the lines with a word that equal an earlier
-    line. Nothing is shuffled, and only the two named columns are read; ``with_rows`` adds the whole input row
+    line, ``n_unspaced`` the characters of scripts without spaces between words. Nothing is shuffled, and only the two named columns are read; ``with_rows`` adds the whole input row
     as the struct ``document``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -64,6 +67,7 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.size("words").cast("long").alias("n_words"),
             F.length(F.regexp_replace(text, f"[{SPACES}]+", "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            F.length(F.regexp_replace(text, f"[^{UNSPACED}]+", "")).cast("long").alias("n_unspaced"),
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             F.expr(
@@ -97,6 +101,7 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "n_words",
         "word_chars",
         "n_symbols",
+        "n_unspaced",
         "n_lines",
         "n_dup_lines",
         "n_repeat_words",

@@ -46,6 +46,18 @@ def test_quality_measurements(spark):
     assert {r.failed for r in quality.ablation(ledger.limit(0), "base").collect()} == {0}
 
 
+def test_word_length_leaves_scripts_without_spaces_alone(spark):
+    # made up for the test: 60 sentences of 20 different characters or more, one run each, and as long runs of Latin letters
+    rng = random.Random(9)
+
+    def text(first, last, end, n=60):
+        return " ".join("".join(chr(rng.randint(ord(first), ord(last))) for _ in range(rng.randint(20, 30))) + end for _ in range(n))
+
+    texts = [text("一", "龥", "。"), text("ぁ", "ん", "。"), text("ก", "ฮ", ""), text("\U00020000", "\U0002A6D0", "。"), text("a", "z", "."), text("가", "힣", "."), text("一", "龥", "。", 5) + text("a", "z", ".")]
+    ledger = quality.quality_ledger(frame(spark, texts)).withColumn("kept", quality.passes(F.col("failures"), "v1"))
+    assert [r.kept for r in ledger.orderBy("doc_id").collect()] == [True] * 4 + [False] * 3
+
+
 def targets_by_resharing(sizes, weights=(1, 2, 3), most=3):
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
