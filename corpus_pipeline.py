@@ -26,11 +26,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id."""
-    copies = f"{run_folder(spark, 'copies')}/ids"
+    """Keep of each group of near duplicates the document with the smallest id; one without an id only if all are.
+
+    Ids may repeat or be null, so a row is known by its id and its text. Of rows that are equal in both, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    keyed = docs.withColumn("key", key)
+    groups = jaccard.near_duplicates(keyed, id_col="key").groupBy("key").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+    listed = f"{run_folder(spark, 'copies')}/keys"
     # written and read again, so that Spark knows how many there are
-    jaccard.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").write.parquet(copies)
-    return docs.join(spark.read.parquet(copies), "doc_id", "left_anti").select(docs.columns)
+    groups.filter("key <> first or rows > 1").select("key", F.expr("key = first").alias("stays")).write.parquet(listed)
+    copies = spark.read.parquet(listed)
+    single = keyed.join(copies, "key", "left_anti").select(docs.columns)
+    repeated = keyed.join(copies.filter("stays"), "key", "left_semi")
+    return single.unionByName(repeated.groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
