@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from basketcast.llm.quality import SPACES
 from basketcast.session import run_folder
 
+SHARD_BLOCKS = 50
+
+
 def word_count(text: Column) -> Column:
     """Number of runs without U+0020 and U+0009 to U+000D in a text; 0 for null."""
     kept = F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{SPACES}]+", "x")
@@ -68,7 +71,7 @@ def _split_among_shards(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
 def plan_mix(
     docs: DataFrame,
     size: Column | None = None,
-    shards: int = 16,
+    shards: int | None = None,
     block_words: int = 100_000,
     seed: int = 11,
     weights: tuple[int, ...] = (1, 2, 3),
@@ -82,7 +85,8 @@ def plan_mix(
     there. A source gives all its blocks once for each whole time that the target holds its size, then
     blocks in random order up to the rest; the document at that point gives only its first words. So the
     sum taken is the target, rounded to a word. The blocks go to the shards by a hypergeometric splitting
-    tree. The same rows always give the same mix.
+    tree. Without a number of ``shards`` there are 16, or more where a shard would get over ``SHARD_BLOCKS`` blocks, so
+    that its size stays bounded. The same rows always give the same mix.
 
     Returns a row for each input row: ``document`` (all input columns), ``size`` (words; by default those of
     the column ``text``), ``source_size``, ``target`` (its source's), ``taken`` (words taken, repeats counted)
@@ -113,6 +117,7 @@ def plan_mix(
         f"{folder}/blocks",
     )
     copies = blocks.select("number", "block", F.explode(F.expr("filter(sequence(1L, times + 1), c -> c <= times or block_start < rest)")).alias("copy"))
+    shards = shards or max(16, math.ceil(copies.count() / SHARD_BLOCKS))
     dealt = (
         _split_among_shards(copies, shards, seed)
         .groupBy("number", "block")

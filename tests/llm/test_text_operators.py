@@ -100,6 +100,16 @@ def test_mix_takes_each_source_to_its_target(spark):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_shards_grow_in_number_not_in_size(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('w ', 10) as text", "'a' as source")
+    for block_words, least in ((1000, 16), (10, 17)):  # about a third of the small blocks get no document
+        words = Counter()
+        for r in mixing.plan_mix(docs, block_words=block_words).select("copies").collect():
+            words.update({c.shard: c.words for c in r.copies})
+        assert sum(words.values()) == 30_000 and len(words) >= least
+        assert block_words == 1000 or max(words.values()) < 2 * mixing.SHARD_BLOCKS * block_words
+
+
 def test_secret_patterns_and_guess_costs(spark):
     # all credentials here are made up for the test
     cases = {
