@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import jaccard, languages, mixing, nearest, packing, quality, secrets, token_counts, toxicity, warc
+from basketcast.llm import importance, jaccard, languages, lexical, mixing, multi_index, nearest, packing, quality, secrets, token_counts, toxicity, warc
 from basketcast.session import run_folder
 
 
@@ -101,3 +101,18 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents, those most like the benchmark's texts with the greatest chance."""
+    return importance.importance_draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return multi_index.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's terms best."""
+    return lexical.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -81,15 +81,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return out
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray, letters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, bounds: np.ndarray, letters: bool = False, digits: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of words that begin before each bound.
 
     A word is a run without the space characters U+0020 and U+0009 to U+000D; with ``letters``, a run of
-    ASCII letters and characters beyond ASCII.
+    ASCII letters and characters beyond ASCII, and with ``digits`` also of ASCII digits.
     """
     inside = np.zeros(len(data) + 1, bool)
     if letters:
         inside[:-1] = (data >= 128) | (((data | 32) >= 97) & ((data | 32) <= 122))
+        if digits:
+            inside[:-1] |= (data >= 48) & (data <= 57)
     else:
         inside[:-1] = (data != 32) & ((data < 9) | (data > 13))
     first = inside[:-1].copy()
