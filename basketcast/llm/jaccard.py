@@ -33,6 +33,7 @@ from basketcast.session import run_folder
 
 FREQUENT = 500_000
 CELL_SHINGLES = 3_000_000
+BITS = 1 << 26
 
 
 def _digests(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -146,6 +147,20 @@ def _grow_groups(parts: list[np.ndarray], universe: int, percent: int) -> np.nda
     return group
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``id`` may be a ``holder`` of ``wanted``.
+
+    A bitmap of ``BITS`` bits (8 MB, whatever the tables' sizes) holds the hashes of all holders, so that most texts that
+    a join would drop aren't shuffled for it. With many more holders than bits it lets all rows through.
+    """
+    hashed = wanted.select(F.pmod(F.xxhash64("holder"), F.lit(BITS)).alias("bit"))
+    maps = hashed.groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
+    at = rows.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(BITS)))
+    held = at.join(F.broadcast(maps), F.expr("bitmap_bucket_number(bit) = bucket"))
+    byte = "cast(conv(hex(substring(bits, cast(bitmap_bit_position(bit) div 8 as int) + 1, 1)), 16, 10) as int)"
+    return held.filter(F.expr(f"getbit({byte}, cast(bitmap_bit_position(bit) % 8 as int)) = 1")).select(rows.columns)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of each document, linking two where 100 |A and B| >= ``percent`` |A or B| for their shingle sets.
 
@@ -215,12 +230,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     def own_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, flat, bounds in parts(batches):
             node, n = part.column(0).to_numpy(), np.diff(bounds)
-            right = np.repeat(_digests(flat, bounds) == node, n)
+            right = np.repeat(_digests(flat, bounds) == node, n) & (flat % np.uint64(3) == 0)
             yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)[right]), pa.array(np.repeat(node, n)[right])], ["shingle", "node"])
 
-    # two linked sets share ceil(t n) shingles at least, so a set with more than n - ceil(t n) that no other holds has no links
+    # two linked sets share ceil(t n) shingles at least, so a set with more than n - ceil(t n) that no other holds has no links;
+    # most sets without links have nearly all shingles to themselves, so a third of the shingles proves it
     crowded = kept(members.join(too_large(), "root").select("node", "holder"), "crowded")
-    held = texts.join(crowded, F.col("id").eqNullSafe(F.col("holder"))).select("node", "text").mapInArrow(own_shingles, "shingle long, node long")
+    held = _likely_among(texts, crowded).join(crowded, F.col("id").eqNullSafe(F.col("holder"))).select("node", "text").mapInArrow(own_shingles, "shingle long, node long")
     owners = held.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).filter("node = other")
     apart = owners.groupBy("node").agg(F.count("*").alias("own")).join(members, "node").filter(F.col("own") > F.col("n") - F.ceil(percent * F.col("n") / 100))
     members = kept(members.join(kept(apart.select("node"), "apart"), "node", "left_anti"), "linkable")
@@ -241,7 +257,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
             yield full.filter(pa.array(right))
 
     # a text already knows its cells when its set is taken, so that the wide sets are shuffled only once
-    located = texts.join(placed.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("holder"))).select("node", "root", "at", "text")
+    located = _likely_among(texts, members).join(placed.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("holder"))).select("node", "root", "at", "text")
     sets = located.mapInArrow(take_sets, "node long, root long, at array<struct<cell: long, i: int, j: int>>, shingles binary")
     sets = sets.select("node", "root", "shingles", F.explode("at").alias("at")).select("node", "root", "shingles", "at.*")
 

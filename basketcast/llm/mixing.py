@@ -123,13 +123,28 @@ def plan_mix(
         .groupBy("number", "block")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("copy", "shard"))), lambda x: x["shard"]).alias("to"))
     )
-    dealt = _kept(blocks.select("number", "block", "block_start").join(dealt, ["number", "block"], "left"), f"{folder}/dealt")
-
-    in_block = W.partitionBy("number", "block").orderBy("order", "size").rowsBetween(W.unboundedPreceding, -1)
+    dealt = _kept(blocks.select("number", "block", "block_start", "words", "rest").join(dealt, ["number", "block"], "left"), f"{folder}/dealt")
+
+    # one block of a source is taken in part: its documents in order up to the one where the rest runs out
+    cut = F.col("rest") - F.col("block_start")
+    partly = dealt.filter((cut > 0) & (cut < F.col("words"))).select("number", "block", cut.alias("cut"))
+    in_block = W.partitionBy("number").orderBy("order").rangeBetween(W.unboundedPreceding, W.currentRow)
+    ends = (
+        placed.select("number", "block", "order", "size")
+        .join(partly, ["number", "block"])
+        .withColumn("upto", F.sum("size").over(in_block))
+        .groupBy("number", "block", "order", "upto", "cut")
+        .agg(F.sum("size").alias("together"))
+        .filter((F.col("upto") >= F.col("cut")) & (F.col("upto") - F.col("together") < F.col("cut")))
+        .select("number", "block", F.col("order").alias("last"), F.col("together"), (F.col("cut") - F.col("upto") + F.col("together")).alias("left"))
+    )
+    ends = _kept(ends, f"{folder}/ends")
+    whole = F.when(cut >= F.col("words"), F.col("size")).when((cut <= 0) | (F.col("order") > F.col("last")), 0).when(F.col("order") < F.col("last"), F.col("size"))
+    # documents with the same id have the same place, so they share what is left there
+    part = F.coalesce(whole.otherwise(F.floor(F.col("size") * F.col("left") / F.greatest("together", F.lit(1)))), F.lit(0)).cast("long")
     return (
-        placed.withColumn("before", F.coalesce(F.sum("size").over(in_block), F.lit(0)))
-        .join(dealt, ["number", "block"])
-        .withColumn("part", F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("block_start") - F.col("before"))))
+        placed.join(dealt.drop("rest").join(ends, ["number", "block"], "left"), ["number", "block"])
+        .withColumn("part", part)
         .select(
             "document",
             "size",

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketcast.session import run_folder
+
 SAMPLE = 16_384
 
 
@@ -87,102 +89,165 @@ class Forest:
                 yield found
 
 
+    def enough_leaves(self, sample: np.ndarray, k: int, recall: float) -> int:
+        """How many leaves lead to the share ``recall`` of the ``k`` nearest in the sample, for 256 of it.
+
+        In a larger table the nearest are nearer, so there the same share of leaves leads to more of them.
+        """
+        asked, held = sample[:256], self.leaves_of(sample)
+        scores = asked @ sample.T
+        np.fill_diagonal(scores, -np.inf)
+        best = np.argpartition(-scores, min(k, len(sample)) - 1, 1)[:, : min(k, max(1, len(sample) - 1))]
+        place, needed = np.empty(len(self.limits) << self.depth, np.int64), []
+        for own, order in zip(best, self.search(asked, len(place))):
+            place[order] = np.arange(1, len(place) + 1)
+            needed.append(place[held[own]].min(1))
+        return int(np.ceil(np.quantile(np.concatenate(needed), recall)))
+
+
 def usable(vector: str) -> str:
     """SQL for: the vector is not null, has a component other than 0, and all are finite numbers."""
     return f"coalesce(forall({vector}, x -> x is not null and abs(double(x)) < double('Infinity')) and exists({vector}, x -> x != 0), false)"
 
 
+NO_ROWS = pd.DataFrame({"query": [], "ids": [], "scores": []}, dtype=object)
+
+
+def _best_of_branch(asked: pd.DataFrame, held: pd.DataFrame, k: int, dtype: str) -> pd.DataFrame:
+    """For each query the ids and scores of its ``k`` best among the vectors in the leaves that it visits, from one branch."""
+    wanted, points = (np.frombuffer(b"".join(df["vector"]), dtype).reshape(len(df), -1).astype(np.float64) for df in (asked, held))
+    lists = [np.frombuffer(x, "<i4") for x in asked["leaves"]]
+    visitor, visited = np.repeat(np.arange(len(asked)), [len(x) for x in lists]), np.concatenate(lists)
+    by_leaf = np.argsort(visited, kind="stable")
+    visitor, visited, leaf, found = visitor[by_leaf], visited[by_leaf], held["leaf"].to_numpy(), []
+    for here in np.unique(leaf):
+        inside, coming = np.flatnonzero(leaf == here), visitor[slice(*np.searchsorted(visited, [here, here + 1]))]
+        for at in range(0, len(coming), 1024):
+            part = coming[at : at + 1024]
+            scores = wanted[part] @ points[inside].T
+            least = np.partition(scores, -min(k, len(inside)), 1)[:, -min(k, len(inside))]
+            query, point = np.nonzero(scores >= (least - 1e-9 * np.abs(least))[:, None])
+            found.append((part[query], inside[point]))
+    if not found:
+        return NO_ROWS
+    query, point = (np.concatenate(x) for x in zip(*found))
+    scores = (wanted[query] * points[point]).sum(1)  # in one order of summation, so that equal vectors tie
+    ids = held["id"].to_numpy()
+    order = np.lexsort([np.argsort(np.argsort(ids, kind="stable"), kind="stable")[point], -scores, query])
+    query, point, scores = query[order], point[order], scores[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    query, point, scores = query[kept], point[kept], scores[kept]
+    each, cuts = np.unique(query, return_index=True)
+    return pd.DataFrame({"query": asked["query"].to_numpy()[each], "ids": np.split(ids[point], cuts[1:]), "scores": np.split(scores, cuts[1:])})
+
+
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, leaf_rows: int = 200, share: float = 0.12, block_rows: int = 8192, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float = 0.95,
+    trees: int = 4,
+    leaf_rows: int = 200,
+    branch_rows: int = 16_384,
+    slice_rows: int = 16_384,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> DataFrame:
     """For each query the ``k`` nearest of all vectors but its own row, by inner product.
 
-    A forest is fitted to at most ``SAMPLE`` vectors and then holds every vector. A query visits the ``share``
-    of all leaves that one priority queue over all trees gives first, and the vectors there are ranked by
-    their exact inner product in double precision, ties by the smaller id.
+    A forest is fitted to about ``SAMPLE`` vectors and then holds every vector. A query visits the leaves that one priority
+    queue over all trees gives first: as many as lead to the share ``recall`` of the nearest within the sample. The vectors there are
+    ranked by their exact inner product in double precision, ties by the smaller id. Where vectors point evenly in all
+    directions, no index rules out much: there that takes a fixed share of all leaves, and fewer where vectors form groups.
+
+    Neighbouring leaves of a tree make a branch of about ``branch_rows`` vectors. A query goes once to each branch that it
+    visits, with the list of its leaves there, and comes back with its ``k + 1`` best. Fuller branches, as many equal
+    vectors make them, and more than ``slice_rows`` queries are divided among tasks.
 
-    Of equal vectors only the ``k + 1`` with the smallest ids can be among the nearest, so only those are
-    indexed, and equal queries are searched once. Leaves meet queries in blocks of about ``block_rows``
-    vectors. Vectors that aren't ``usable``, or whose length isn't the most common one, take no part on
-    either side. Fewer candidates than ``k`` give fewer rows; repeated ids are taken as one row's.
+    Vectors that aren't ``usable``, or whose length isn't the most common one, take no part on either side. Fewer
+    candidates than ``k`` give fewer rows; repeated ids are taken as one row's.
 
     Returns ``query_id``, ``rank`` (from 1), the id column and ``score``.
     """
-    key = vectors.schema[id_col].dataType
+    spark, key = vectors.sparkSession, vectors.schema[id_col].dataType
     result = T.StructType([T.StructField("query_id", key), T.StructField("rank", T.IntegerType()), T.StructField(id_col, key), T.StructField("score", T.DoubleType())])
+    element = vectors.schema[vector_col].dataType.elementType
+    dtype = "<f4" if element == T.FloatType() and queries.schema[vector_col].dataType.elementType == element else "<f8"
 
     def clean(df: DataFrame) -> DataFrame:
-        return df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).filter(usable("vector"))
+        kind = "float" if dtype == "<f4" else "double"
+        return df.select(F.col(id_col).alias("id"), F.col(vector_col).cast(f"array<{kind}>").alias("vector")).filter(usable("vector"))
 
     rows = clean(vectors)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("rows"), F.max(norm).alias("longest"))
     common = lengths.orderBy(F.desc("rows"), "length").limit(1).collect()
     if not common:
-        return vectors.sparkSession.createDataFrame([], result)
+        return spark.createDataFrame([], result)
     length, n_rows, longest = common[0]
     rows = rows.filter(F.size("vector") == length)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect()
+    sampled = rows.filter(F.pmod(F.xxhash64("id", "vector"), F.lit(n_rows)) < SAMPLE).limit(2 * SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    sample = sampled.flatten().to_numpy().astype(np.float64).reshape(-1, length)
     depth = int(np.clip(np.log2(max(1, n_rows / leaf_rows)), 0, np.log2(max(1, len(sample) / 16))))
-    forest = Forest.fit(np.array([r[0] for r in sample]), trees, depth, longest)
-    visited = max(trees, int(np.ceil(share * trees * 2**depth)))
-    blocks = int(np.ceil(n_rows / 2**depth / block_rows))
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
+    forest = Forest.fit(sample, trees, depth, longest)
+    n_leaves = forest.enough_leaves(sample, k, recall)
+    width = 1 << max(0, depth - round(np.log2(max(1, n_rows / branch_rows))))  # leaves of a branch
+    shared = spark.sparkContext.broadcast(forest)
 
-    def index(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def matrix(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
+
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
-                part = batch.iloc[at : at + 1024]
-                leaves = shared.value.leaves_of(np.stack(part["vector"]))
-                yield pd.DataFrame({"leaf": leaves.ravel(), "block": np.repeat(part["block"].to_numpy(), trees), "id": np.repeat(part["id"].to_numpy(), trees), "vector": np.repeat(part["vector"].to_numpy(), trees)})
-
-    def visit(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                part = batch.slice(at, 1024)
+                points = matrix(part)
+                leaves = shared.value.leaves_of(points.astype(np.float64)).ravel()
+                raw = pa.array([x.tobytes() for x in points.astype(dtype)], pa.binary())
+                own = pa.array(np.repeat(np.arange(len(part)), trees))
+                yield pa.RecordBatch.from_arrays([pa.array(leaves // width), pa.array(leaves), part.column(0).take(own), raw.take(own)], ["branch", "leaf", "id", "vector"])
+
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                leaves = list(shared.value.search(np.stack(part["vector"]), visited))
-                n = [len(x) for x in leaves]
-                yield pd.DataFrame({"leaf": np.concatenate(leaves), "query": np.repeat(part["query"].to_numpy(), n), "vector": np.repeat(part["vector"].to_numpy(), n)})
+                part = batch.slice(at, 256)
+                points = matrix(part)
+                owner, branches, lists = [], [], []
+                for i, found in enumerate(shared.value.search(points.astype(np.float64), n_leaves)):
+                    found = np.sort(np.array(found, "<i4"))
+                    branch, cuts = np.unique(found // width, return_index=True)
+                    owner += [i] * len(branch)
+                    branches.append(branch)
+                    lists += [x.tobytes() for x in np.split(found, cuts[1:])]
+                raw, own = pa.array([x.tobytes() for x in points.astype(dtype)], pa.binary()), pa.array(owner, pa.int64())
+                columns = [pa.array(np.concatenate(branches).astype(np.int64)), pa.array(lists, pa.binary()), part.column(0).take(own), raw.take(own)]
+                yield pa.RecordBatch.from_arrays(columns, ["branch", "leaves", "query", "vector"])
+
+    def typed(*fields: tuple[str, T.DataType]) -> T.StructType:
+        return T.StructType([T.StructField(*field) for field in fields])
+
+    asked = clean(queries).filter(F.size("vector") == length).dropDuplicates(["id"])
+    slices = 1 + asked.count() // slice_rows
+    held = rows.mapInArrow(index, typed(("branch", T.LongType()), ("leaf", T.LongType()), ("id", key), ("vector", T.BinaryType())))
+    sizes = held.groupBy("branch").agg(F.ceil(F.count("*") / (3 * branch_rows)).alias("parts"))
+    sizes.write.parquet(folder := run_folder(spark, "branches"))
+    sizes = spark.read.parquet(folder)
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+    held = held.join(sizes, "branch").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("slice", every(F.lit(slices)))
+    visits = asked.mapInArrow(visit, typed(("branch", T.LongType()), ("leaves", T.BinaryType()), ("query", key), ("vector", T.BinaryType())))
+    visits = visits.join(sizes, "branch").withColumn("slice", F.pmod(F.xxhash64("query"), F.lit(slices))).withColumn("part", every(F.col("parts")))
 
     def rank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(held):
-            return pd.DataFrame({"query": [], "id": [], "score": []})
-        points, ids, found = np.stack(held["vector"]), held["id"].to_numpy(), []
-        for at in range(0, len(asked), 512):
-            part = asked.iloc[at : at + 512]
-            wanted = np.stack(part["vector"])
-            scores = wanted @ points.T
-            if len(points) > k + 1:
-                least = np.partition(scores, len(points) - k - 1, 1)[:, len(points) - k - 1]
-                query, point = np.nonzero(scores >= (least - 1e-9 * np.abs(least))[:, None])
-            else:
-                query, point = (x.ravel() for x in np.indices(scores.shape))
-            exact = (wanted[query] * points[point]).sum(1)  # in one order of summation, so that equal vectors tie
-            found.append(pd.DataFrame({"query": part["query"].to_numpy()[query], "id": ids[point], "score": exact}))
-        return pd.concat(found)
-
-    id_type = key.simpleString()
-    first = W.partitionBy("vector").orderBy("id")
-    held = (
-        rows.withColumn("copy", F.row_number().over(first))
-        .filter(F.col("copy") <= k + 1)
-        .select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-        .mapInPandas(index, f"leaf long, block long, id {id_type}, vector array<double>")
-    )
-    asked = clean(queries).filter(F.size("vector") == length)
-    searched = asked.groupBy("vector").agg(F.min("id").alias("query"))
-    visits = searched.mapInPandas(visit, f"leaf long, query {id_type}, vector array<double>").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    met = visits.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInPandas(rank, f"query {id_type}, id {id_type}, score double")
-    best = W.partitionBy("query").orderBy(F.desc("score"), "id")
-    nearest = met.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
-    own = W.partitionBy("query_id").orderBy("place")
-    return (
-        asked.select(F.col("id").alias("query_id"), "vector")
-        .distinct()
-        .join(searched, "vector")
-        .join(nearest, "query")
-        .filter(F.col("id") != F.col("query_id"))
-        .withColumn("rank", F.row_number().over(own))
-        .filter(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_col), "score")
-    )
+        return _best_of_branch(asked, held, k + 1, dtype) if len(asked) and len(held) else NO_ROWS
+
+    keys = ["branch", "part", "slice"]
+    best = visits.select(*keys, "leaves", "query", "vector").groupBy(keys).cogroup(held.select(*keys, "leaf", "id", "vector").groupBy(keys))
+    found = best.applyInPandas(rank, typed(("query", key), ("ids", T.ArrayType(key)), ("scores", T.ArrayType(T.DoubleType()))))
+    pairs = F.zip_with("scores", "ids", lambda score, i: F.struct((-score).alias("far"), i.alias("id")))
+    merged = found.groupBy("query").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))).alias("all"))
+    others = F.slice(F.filter("all", lambda x: x["id"] != F.col("query")), 1, k)
+    nearest = merged.select("query", F.posexplode(others).alias("place", "x"))
+    return nearest.select(F.col("query").alias("query_id"), (F.col("place") + 1).alias("rank"), F.col("x.id").alias(id_col), (-F.col("x.far")).alias("score"))

@@ -56,14 +56,15 @@ def test_repeated_rows_and_empty_tables(spark):
     assert jaccard.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("slice_rows", [10_000, 30])
+def test_nearest_vectors(spark, slice_rows):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 8)) * rng.uniform(0.5, 2, (1500, 1))
     vectors[100:180] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(2000, None), (2020, [0.0] * 8), (2040, [float("nan")] + [1.0] * 7), (2060, [None] + [1.0] * 7), (2080, [float("inf")] * 8), (2100, [1.0]), (2120, [])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = nearest_vectors(table, table.filter("vec_id % 20 = 0"), k=10, leaf_rows=50, share=0.3, block_rows=40).collect()
+    found = nearest_vectors(table, table.filter("vec_id % 20 = 0"), k=10, leaf_rows=50, branch_rows=60, slice_rows=slice_rows).collect()
     by_query = {}
     for r in sorted(found, key=lambda r: (r.query_id, r["rank"])):
         by_query.setdefault(r.query_id, []).append(r)
