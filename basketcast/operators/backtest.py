@@ -50,15 +50,14 @@ def recommendation_baskets(ranked: DataFrame, size: int = 10) -> DataFrame:
 
 
 def evaluation_pairs(universe_lines: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Customers with both a next order and a basket, with the order's items and the basket."""
-    nxt = next_order(universe_lines)
-    items = order_baskets(
-        universe_lines.join(nxt.select("customer_id", "order_id"), ["customer_id", "order_id"], "left_semi")
-    )
-    return (
-        nxt.join(items, ["customer_id", "order_id"])
-        .join(baskets, "customer_id")
-        .select("customer_id", "order_id", F.col("items").alias("ordered"), F.col("basket").alias("recommended"))
+    """Customers with both a next order and a basket, with the order's items and the basket.
+
+    Each order carries its items into the choice of the first one, so they aren't looked up again.
+    """
+    orders = universe_lines.groupBy("customer_id", "order_id").agg(F.min("day").alias("day"), F.sort_array(F.collect_set("product_code")).alias("items"))
+    first = orders.groupBy("customer_id").agg(F.min(F.struct("day", "order_id", "items")).alias("first"))
+    return first.join(baskets, "customer_id").select(
+        "customer_id", F.col("first.order_id").alias("order_id"), F.col("first.items").alias("ordered"), F.col("basket").alias("recommended")
     )
 
 

@@ -9,32 +9,30 @@ every mean taken over observed ratings, an empty cluster taking the global mean.
 round moves every customer, then every product, to the cluster whose estimates give the
 least squared error on its ratings.
 
-Layout: the ratings are partitioned by customer once and kept. Products are bounded by
-the universe size, so product means and product clusters are small driver-side maps that
-enter the plan as literals. One Spark job per round computes the new customer clusters
-with a window per customer (no shuffle: the ratings are already partitioned that way) and
-pre-aggregates the per (product, customer cluster) sums that the product step and the
-next round's means need. The lineage does not grow between rounds: each round's plan is
-the kept ratings plus literals.
+Layout: each customer's ratings (at most the universe size) are packed into one array once
+and written. Products are bounded by the universe size, so product means and product
+clusters are small driver-side maps that enter the plan as literals. One Spark job per round
+computes the new customer clusters row by row, with no join or regrouping, and pre-aggregates
+the per (product, customer cluster) sums that the product step and the next round's means
+need. The lineage does not grow between rounds: each round's plan is the written table plus
+literals.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.session import keep_partitioned
 from basketcast.functions.literals import double_array, nested_double_array, string_array
-
+from basketcast.session import run_folder
 
 log = logging.getLogger(__name__)
 
-#: Ratings per partition of the kept ratings table; every round scans it once.
-RATINGS_PER_PARTITION = 500_000
+#: Products that a model may have: their means travel to the driver, and each customer's ratings are one row.
+MOST_PRODUCTS = 20_000
 
 
 @dataclass
@@ -75,52 +73,58 @@ def _user_step_params(co, cu, ci, item_mean, item_cluster, ku):
     return list(cu), terms
 
 
-def _user_cluster_expr(rate: Column, umean: Column, terms: Column, offsets: list[float], over: Window | None):
-    """Per-row squared errors for each customer cluster, summed per customer, then argmin.
+def _customer_cluster(offsets: list[float], terms: dict[str, list[float]]) -> Column:
+    """The customer cluster with the least squared error over a packed row of ratings (nine places; ties to the lower).
 
-    ``terms`` holds, per row, the product's part of the estimate for every customer
-    cluster; ``offsets`` are the customer-cluster means.
+    ``terms`` holds each product's part of the estimate for every customer cluster, ``offsets`` the customer-cluster means.
     """
-    offs = F.expr(double_array(offsets))
-    errs = []
-    for g in range(len(offsets)):
-        e = F.pow(rate - (umean - offs[g] + terms[g]), 2)
-        errs.append(F.round(F.sum(e).over(over) if over is not None else F.sum(e), 9))
-    arr = F.array(*errs)
-    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
-
-
-def _product_params(spark, terms: dict[str, list[float]], item_mean: dict[str, float]) -> DataFrame:
-    """Per-product parameters of one round as a small table (at most the universe size)."""
-    rows = [(p, [float(x) for x in terms[p]], float(item_mean[p])) for p in sorted(item_mean)]
-    return F.broadcast(spark.createDataFrame(rows, "product_code string, terms array<double>, imean double"))
+    by_item = [terms[p] for p in sorted(terms)]
+    errors = ", ".join(
+        f"round(aggregate(ratings, 0D, (total, r) -> total + pow(r.rate - umean + {double_array([offset])}[0] - {double_array([t[g] for t in by_item])}[r.item], 2)), 9)"
+        for g, offset in enumerate(offsets)
+    )
+    return F.expr(f"cast(array_position(array({errors}), array_min(array({errors}))) - 1 as int)")
+
+
+def _packed(ratings: DataFrame, products: list[str]) -> DataFrame:
+    """One row per customer: the mean rate and the ratings as (item, rate), where items number the sorted products."""
+    numbers = ratings.sparkSession.createDataFrame(list(enumerate(products)), "item int, product_code string")
+    path = f"{run_folder(ratings.sparkSession, 'packed-ratings')}/customers"
+    (
+        ratings.join(F.broadcast(numbers), "product_code")
+        .groupBy("customer_id")
+        .agg(F.avg(F.col("rate").cast("double")).alias("umean"), F.sort_array(F.collect_list(F.struct("item", F.col("rate").cast("double").alias("rate")))).alias("ratings"))
+        .write.parquet(path)
+    )
+    return ratings.sparkSession.read.parquet(path)
 
 
 def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rounds: int = 20, seed: int = 0) -> tuple[CoclusterModel, DataFrame]:
     """Fit the co-clustering on (customer_id, product_code, rate) rows.
 
-    Returns the model and the kept ratings table (customer_id, product_code, rate, umean),
-    partitioned by customer and checkpointed, so every round plans against a short lineage.
+    Returns the model and the packed ratings (customer_id, umean, ratings), written once, so every round
+    plans against a short lineage.
     """
-    spark = ratings.sparkSession
     items = ratings.groupBy("product_code").agg(F.avg("rate").alias("imean"), F.count(F.lit(1)).alias("n"))
     items = items.withColumn("h0", F.pmod(F.xxhash64(F.lit(seed), F.col("product_code")), F.lit(k_items)).cast("int"))
-    item_rows = items.collect()  # at most the universe size
+    item_rows = items.limit(MOST_PRODUCTS + 1).collect()
+    if len(item_rows) > MOST_PRODUCTS:
+        raise ValueError(f"co-clustering takes at most {MOST_PRODUCTS} products; choose a smaller universe")
     item_mean = {r["product_code"]: float(r["imean"]) for r in item_rows}
     item_cluster = {r["product_code"]: int(r["h0"]) for r in item_rows}
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(sum(r["n"] for r in item_rows) / RATINGS_PER_PARTITION))
+    products = sorted(item_mean)
+    kept = _packed(ratings, products)
 
-    by_customer = Window.partitionBy("customer_id")
-    with_means = ratings.select("customer_id", "product_code", F.col("rate").cast("double").alias("rate")).withColumn(
-        "umean", F.avg("rate").over(by_customer)
-    )
-    kept = keep_partitioned(with_means, "customer_id", partitions=partitions)
-    g0 = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), F.lit(k_users)).cast("int")
-    first = kept.groupBy("product_code", g0.alias("g")).agg(F.count(F.lit(1)).alias("n"), F.sum("rate").alias("s"))
-    rows = first.collect()
-    total_n = sum(r["n"] for r in rows)
-    gmean = (sum(r["s"] for r in rows) / total_n) if total_n else 0.0
-    stats = {(r["product_code"], r["g"]): (r["n"], r["s"]) for r in rows}
+    def product_sums(customer_cluster: Column, *sums: Column) -> dict[tuple[str, int], tuple]:
+        """Number and sum of the rates (and further sums) per product and customer cluster."""
+        each = kept.select(customer_cluster.alias("g"), "umean", F.explode("ratings").alias("r")).select("g", "umean", "r.*")
+        rows = each.groupBy("item", "g").agg(F.count(F.lit(1)).alias("n"), F.sum("rate").alias("s"), *sums).collect()
+        return {(products[r["item"]], r["g"]): tuple(r[2:]) for r in rows}
+
+    first = product_sums(F.pmod(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), F.lit(k_users)).cast("int"))
+    total_n = sum(n for n, _ in first.values())
+    gmean = (sum(total for _, total in first.values()) / total_n) if total_n else 0.0
+    stats = first
 
     offsets, terms = [0.0] * k_users, {p: [0.0] * k_users for p in item_mean}
     done = 0
@@ -128,42 +132,28 @@ def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rou
     for _ in range(rounds):
         co, cu, ci = _means(stats, item_cluster, k_users, k_items, gmean)
         offsets, terms = _user_step_params(co, cu, ci, item_mean, item_cluster, k_users)
-        # customer step: one aggregate per customer (no shuffle, the ratings are partitioned
-        # by customer) picks the cluster and hands the customer's ratings (at most the
-        # universe size) on to the product step
-        g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("terms"), offsets, None)
-        cu_arr = F.expr(double_array(cu))
-        per_customer = (
-            kept.join(_product_params(spark, terms, item_mean), "product_code")
-            .groupBy("customer_id")
-            .agg(g.alias("g"), F.collect_list(F.struct("product_code", "rate", "umean", "imean")).alias("rows"))
-        )
-        step = (
-            per_customer.select("g", F.explode("rows").alias("r"))
-            .select("g", "r.*")
-            .withColumn("a", F.col("rate") - F.col("umean") + F.element_at(cu_arr, F.col("g") + 1) - F.col("imean"))
-        )
-        agg = step.groupBy("product_code", "g").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("rate").alias("s"), F.sum("a").alias("s1"), F.sum(F.col("a") * F.col("a")).alias("s2")
-        ).collect()
+        # the customer step picks each row's cluster; its ratings then go on to the product step
+        means = double_array([item_mean[p] for p in products])
+        away = F.col("rate") - F.col("umean") + F.expr(f"{double_array(cu)}[g]") - F.expr(f"{means}[item]")
+        sums = product_sums(_customer_cluster(offsets, terms), F.sum(away).alias("s1"), F.sum(away * away).alias("s2"))
         done += 1
         log.debug("co-clustering round %d", done)
         new_cluster = {}
         per_product: dict[str, list] = {}
-        for r in agg:
-            per_product.setdefault(r["product_code"], []).append(r)
+        for (p, g), (n, _, s1, s2) in sums.items():
+            per_product.setdefault(p, []).append((g, n, s1, s2))
         for p in item_mean:
             best, best_err = 0, None
             for h in range(k_items):
                 err = 0.0
-                for r in per_product.get(p, []):
-                    b = co[r["g"]][h] - ci[h]
-                    err += r["s2"] - 2.0 * b * r["s1"] + r["n"] * b * b
+                for g, n, s1, s2 in per_product.get(p, []):
+                    b = co[g][h] - ci[h]
+                    err += s2 - 2.0 * b * s1 + n * b * b
                 err = round(err, 9)
                 if best_err is None or err < best_err:
                     best, best_err = h, err
             new_cluster[p] = best
-        stats = {(r["product_code"], r["g"]): (r["n"], r["s"]) for r in agg}
+        stats = {key: values[:2] for key, values in sums.items()}
         snapshot = (tuple(sorted(stats.items())), tuple(sorted(new_cluster.items())))
         item_cluster = new_cluster
         if snapshot == previous:
@@ -179,16 +169,13 @@ def fit_coclustering(ratings: DataFrame, k_users: int = 3, k_items: int = 3, rou
 
 
 def customer_clusters(model: CoclusterModel, kept: DataFrame) -> DataFrame:
-    """Final customer clusters with each customer's mean rating and rated products.
-
-    The rated-product list holds at most the universe size entries.
-    """
-    g = _user_cluster_expr(F.col("rate"), F.col("umean"), F.col("terms"), model.user_offsets, None)
-    params = _product_params(kept.sparkSession, model.user_terms, model.item_mean)
-    return kept.join(params, "product_code").groupBy("customer_id").agg(
-        g.alias("customer_cluster"),
-        F.first("umean").alias("umean"),
-        F.collect_list("product_code").alias("rated"),
+    """Final customer clusters with each customer's mean rating and rated products."""
+    names = F.expr(string_array(sorted(model.item_mean)))
+    return kept.select(
+        "customer_id",
+        _customer_cluster(model.user_offsets, model.user_terms).alias("customer_cluster"),
+        "umean",
+        F.transform("ratings", lambda r: F.get(names, r["item"])).alias("rated"),
     )
 
 
@@ -211,12 +198,12 @@ def estimate(model: CoclusterModel, customer_cluster: Column, umean: Column, pro
     return F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0))
 
 
-def explode_candidates(model: CoclusterModel, customers: DataFrame) -> DataFrame:
-    """One row per unrated product of each customer row (at most the universe size each).
+def explode_candidates(model: CoclusterModel, customers: DataFrame, product: str | None = None) -> DataFrame:
+    """One row per unrated product of each customer row (at most the universe size each), or only for ``product``.
 
     ``customers`` needs ``rated``; its other columns are carried along.
     """
-    products = F.expr(string_array(sorted(model.item_mean)))
+    products = F.expr(string_array([p for p in sorted(model.item_mean) if product in (None, p)]))
     keep = [c for c in customers.columns if c != "rated"]
     return customers.select(*keep, F.explode(F.array_except(products, F.col("rated"))).alias("product_code"))
 

@@ -49,9 +49,9 @@ def _classes(folder: str) -> str:
     return table_path(folder, "timing_classes")
 
 
-def _recommender(spark: SparkSession, folder: str, validate: bool = False, **settings) -> Recommender:
+def _recommender(spark: SparkSession, folder: str, validate: bool = False, keep_lines: bool = True, **settings) -> Recommender:
     return Recommender(
-        spark, _lines(folder), _traits(folder), RecommenderSettings(**settings), validate=validate, classes_path=_classes(folder)
+        spark, _lines(folder), _traits(folder), RecommenderSettings(**settings), validate=validate, classes_path=_classes(folder), keep_lines=keep_lines
     )
 
 
@@ -73,7 +73,7 @@ def purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated ordinary lines of products with traits, marked history or future."""
-    return _recommender(spark, folder).lines.select(
+    return _recommender(spark, folder, keep_lines=False).lines.select(
         "customer_id", "order_id", "line_seq", "product_code", "day", "daypart", "gross_sales", "side"
     )
 
@@ -109,7 +109,7 @@ def split_by_date_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_decay_weight(spark: SparkSession, folder: str, decay: float = 0.05) -> DataFrame:
     """Months before the as-of date and decay weight of every sales line."""
-    return _recommender(spark, folder, decay=decay).lines.select("order_id", "line_seq", "months", "weight")
+    return _recommender(spark, folder, decay=decay, keep_lines=False).lines.select("order_id", "line_seq", "months", "weight")
 
 
 def distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +139,7 @@ def products_without_traits(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """History gross sales per product."""
-    return _recommender(spark, folder).revenue
+    return _recommender(spark, folder, keep_lines=False).revenue
 
 
 def product_universe(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,11 +356,14 @@ def new_items_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def content_ratio_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Full backtests at content ratios 0 to 1, sharing one fitted model."""
+    """Full backtests at content ratios 0 to 1, sharing one fitted model and one pass over the customers."""
     r = _recommender(spark, folder)
+    run = run_folder(spark, "content_ratio_sweep")
+    ranked = write_table(r.ranked_by_ratio(CONTENT_RATIOS).where(F.col("rank") <= 10), f"{run}/ranked")
+    future = write_table(r.future_universe_lines, f"{run}/future")
     out = None
     for ratio in CONTENT_RATIOS:
-        part = r.backtest(r.recommendations(ratio=ratio, n=10)).select(F.lit(float(ratio)).alias("ratio"), "metric", "value", "accuracy")
+        part = bt.backtest(ranked.where(F.col("content_ratio") == ratio), future).select(F.lit(float(ratio)).alias("ratio"), "metric", "value", "accuracy")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from basketcast import DEFAULT_AS_OF
 from basketcast.functions.columns import score_key, timing_class_from_text
+from basketcast.functions.literals import double_array, sql_double, sql_string
 from basketcast.operators import backtest as bt
 from basketcast.operators import coclustering as cc
 from basketcast.operators.cleaning import sales_lines, time_decay_weight
 from basketcast.operators.content import cluster_order_share, cluster_profile, content_affinity, product_clusters
+from basketcast.operators.ranking import rank_all
 from basketcast.operators.reorder import (
     inclusion_rates,
     order_items,
@@ -77,6 +79,15 @@ def scored_classes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def customers_of_class(classes: DataFrame, timing_class: int) -> DataFrame:
+    return classes.where(F.col("predicted_class") == timing_class).select("customer_id").distinct()
+
+
+def blend(ratio: float, collaborative: Column, content: Column) -> Column:
+    """The score of an unseen product: ``ratio`` is the share of the content score."""
+    return F.lit(1.0 - ratio) * collaborative + F.lit(float(ratio)) * content
+
+
 class Recommender:
     """Lazily built stages of one recommender run over a receipt-line table."""
 
@@ -88,8 +99,10 @@ class Recommender:
         settings: RecommenderSettings | None = None,
         validate: bool = False,
         classes_path: str | None = None,
+        keep_lines: bool = True,
     ):
         self.spark = spark
+        self.keep_lines = keep_lines
         self.settings = settings or RecommenderSettings()
         self.classes_path = classes_path
         self.raw = read_receipt_lines(spark, lines_path)
@@ -102,10 +115,10 @@ class Recommender:
 
     def with_settings(self, **changes) -> "Recommender":
         other = object.__new__(Recommender)
-        other.spark, other.raw, other.traits, other.classes_path = self.spark, self.raw, self.traits, self.classes_path
+        other.spark, other.raw, other.traits, other.classes_path, other.keep_lines = self.spark, self.raw, self.traits, self.classes_path, self.keep_lines
         other.settings = replace(self.settings, **changes)
-        if "clean_lines" in self.__dict__ and not {"as_of", "daypart"} & set(changes):
-            other.__dict__["clean_lines"] = self.__dict__["clean_lines"]
+        if not {"as_of", "daypart"} & set(changes):
+            other.__dict__["clean_lines"] = self.clean_lines
         return other
 
     # ---------------------------------------------------------------- lines
@@ -116,10 +129,11 @@ class Recommender:
 
         The universe, the ratings, the content model and the backtest all read it, so the
         receipt lines are scanned and deduplicated once, and per-order work on it needs
-        no further shuffle.
+        no further shuffle. Without ``keep_lines``, for jobs that read them once, they aren't written.
         """
         s = self.settings
-        return keep_partitioned(sales_lines(self.raw, self.traits, s.as_of, s.daypart), "customer_id", "order_id")
+        lines = sales_lines(self.raw, self.traits, s.as_of, s.daypart)
+        return keep_partitioned(lines, "customer_id", "order_id") if self.keep_lines else lines
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -175,8 +189,7 @@ class Recommender:
 
     @cached_property
     def cluster_shares(self) -> DataFrame:
-        k = max(len(self.clustering[1]), 1)
-        return cluster_order_share(self.items, self.product_clusters, self.order_counts, k)
+        return cluster_order_share(self.items, self.product_clusters, self.order_counts, self.settings.product_cluster_count)
 
     @cached_property
     def affinity(self) -> DataFrame:
@@ -211,6 +224,35 @@ class Recommender:
 
     # ---------------------------------------------------------------- blend and rank
 
+    @cached_property
+    def candidate_customers(self) -> DataFrame:
+        """Each rated customer's co-cluster, mean rate, rated products and content score per trait cluster, in one row."""
+        content = self.affinity.groupBy("customer_id").agg(
+            F.transform(F.sort_array(F.collect_list(F.struct("cluster_id", "content_score"))), lambda x: x["content_score"]).alias("content_by_cluster")
+        )
+        return self.customer_groups.join(content, "customer_id", "left")
+
+    @cached_property
+    def candidate_products(self) -> DataFrame:
+        """Co-cluster, mean rate and trait cluster of every rated product (at most the universe size)."""
+        model, _ = self.cocluster
+        return cc.product_clusters_of(model, self.spark).join(self.product_clusters.withColumnRenamed("cluster_id", "trait_cluster"), "product_code", "left")
+
+    def _parts_of_score(self, product_cluster: Column, imean: Column, trait_cluster: Column) -> tuple[Column, Column]:
+        """The collaborative and the content score of a customer row for a product."""
+        model, _ = self.cocluster
+        collaborative = cc.estimate(model, F.col("customer_cluster"), F.col("umean"), product_cluster, imean)
+        return collaborative, F.coalesce(F.try_element_at("content_by_cluster", trait_cluster + 1), F.lit(0.0))
+
+    def _candidates(self, customers: DataFrame, product: str | None = None) -> DataFrame:
+        model, _ = self.cocluster
+        collaborative, content = self._parts_of_score(F.col("product_cluster"), F.col("imean"), F.col("trait_cluster"))
+        return (
+            cc.explode_candidates(model, customers, product)
+            .join(F.broadcast(self.candidate_products), "product_code")
+            .select("customer_id", "product_code", collaborative.alias("collaborative"), content.alias("content"))
+        )
+
     @cached_property
     def candidate_inputs(self) -> DataFrame:
         """Candidates with their collaborative estimate and content score.
@@ -218,92 +260,101 @@ class Recommender:
         Content scores are attached to the customer rows (customer-sized join) before the
         candidates are exploded; product-side values come by broadcast.
         """
-        model, _ = self.cocluster
-        content = self.affinity.groupBy("customer_id").agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("cluster_id", "content_score"))), lambda x: x["content_score"]).alias("content_by_cluster")
-        )
-        customers = self.customer_groups.join(content, "customer_id", "left")
-        products = cc.product_clusters_of(model, self.spark).join(
-            self.product_clusters.withColumnRenamed("cluster_id", "trait_cluster"), "product_code", "left"
-        )
-        return (
-            cc.explode_candidates(model, customers)
-            .join(F.broadcast(products), "product_code")
-            .select(
-                "customer_id",
-                "product_code",
-                cc.estimate(model, F.col("customer_cluster"), F.col("umean"), F.col("product_cluster"), F.col("imean")).alias("collaborative"),
-                F.coalesce(F.try_element_at("content_by_cluster", F.col("trait_cluster") + 1), F.lit(0.0)).alias("content"),
-            )
-        )
+        return self._candidates(self.candidate_customers)
 
     def hybrid_scores(self, ratio: float | None = None) -> DataFrame:
-        r = self.settings.content_ratio if ratio is None else ratio
-        return self.candidate_inputs.withColumn(
-            "score", F.lit(1.0 - r) * F.col("collaborative") + F.lit(r) * F.col("content")
-        )
+        return self.candidate_inputs.withColumn("score", blend(self.settings.content_ratio if ratio is None else ratio, F.col("collaborative"), F.col("content")))
+
+    def best_unseen(self, ratios: Sequence[float], n: int, customers: DataFrame | None = None) -> DataFrame:
+        """The ``n`` best unseen products of each customer at each content ratio, as (customer_id, content_ratio, rank, product_code, score).
+
+        All candidates of a customer are scored and sorted inside the customer's row, so only ``n`` rows are made of it.
+        """
+        products = [
+            f"named_struct('product_code', {sql_string(r['product_code'])}, 'product_cluster', {r['product_cluster']}, 'imean', {sql_double(r['imean'])}, "
+            f"'trait_cluster', {'cast(null as int)' if r['trait_cluster'] is None else r['trait_cluster']})"
+            for r in self.candidate_products.orderBy("product_code").collect()
+        ]
+        rows = self.candidate_customers if customers is None else self.candidate_customers.join(customers, "customer_id", "left_semi")
+        if not products:
+            return rows.limit(0).select("customer_id", F.lit(0.0).alias("content_ratio"), F.lit(0).alias("rank"), F.lit("").alias("product_code"), F.lit(0.0).alias("score"))
+        unseen = F.filter(F.expr(f"array({', '.join(products)})"), lambda x: ~F.array_contains("rated", x["product_code"]))
+
+        def parts(x: Column) -> Column:
+            collaborative, content = self._parts_of_score(x["product_cluster"], x["imean"], x["trait_cluster"])
+            return F.struct(x["product_code"].alias("product_code"), collaborative.alias("collaborative"), content.alias("content"))
+
+        def best(ratio: float) -> Column:
+            def scored(x: Column) -> Column:
+                score = blend(ratio, x["collaborative"], x["content"])
+                return F.struct((-score_key(score)).alias("order"), x["product_code"].alias("product_code"), score.alias("score"))
+
+            top = F.slice(F.array_sort(F.transform("unseen", scored)), 1, n)
+            return F.transform(top, lambda x, i: F.struct(F.lit(float(ratio)).alias("content_ratio"), (i + 1).alias("rank"), x["product_code"].alias("product_code"), x["score"].alias("score")))
+
+        return rows.select("customer_id", F.transform(unseen, parts).alias("unseen")).select("customer_id", F.inline(F.flatten(F.array(*map(best, ratios)))))
 
     def top_predictions(self, n: int = 10, ratio: float | None = None) -> DataFrame:
-        return top_per_customer(self.hybrid_scores(ratio), "score", n).select("customer_id", "rank", "product_code", "score")
+        return self.best_unseen([self.settings.content_ratio if ratio is None else ratio], n).drop("content_ratio")
 
-    def union_actual_predicted(self, ratio: float | None = None) -> DataFrame:
+    def union_actual_predicted(self, ratio: float | None = None, n: int | None = None, customers: DataFrame | None = None) -> DataFrame:
+        """Actual and predicted rows, of each customer at most the ``n`` best predicted ones; only of ``customers`` if given."""
         s = self.settings
-        predicted = self.hybrid_scores(ratio)
-        if s.top_n is not None and s.product is None:  # one product's audience is every customer
-            predicted = top_per_customer(predicted, "score", s.top_n)
-        actual = self.ratings.select(
-            "customer_id", "product_code", "n_orders", "n_inclusions", F.col("rate").alias("score"), F.lit(1).alias("is_actual")
-        )
-        pred = predicted.select(
-            "customer_id", "product_code", F.lit(None).cast("double").alias("n_orders"), F.lit(None).cast("double").alias("n_inclusions"),
-            "score", F.lit(0).alias("is_actual"),
-        )
-        return actual.unionByName(pred)
-
-    def recommendations(self, ratio: float | None = None, n: int | None = None) -> DataFrame:
-        """Ranked recommendations under every option of the settings."""
+        ratio = s.content_ratio if ratio is None else ratio
+        limits = [x for x in (n, s.top_n) if x is not None]
+        known = self.ratings if customers is None else self.ratings.join(customers, "customer_id", "left_semi")
+        if s.product is not None:  # one product's audience is every customer
+            known = known.where(F.col("product_code") == F.lit(s.product))
+            rows = self.candidate_customers if customers is None else self.candidate_customers.join(customers, "customer_id", "left_semi")
+            predicted = self._candidates(rows, s.product).withColumn("score", blend(ratio, F.col("collaborative"), F.col("content")))
+        elif limits:
+            predicted = self.best_unseen([ratio], min(limits), customers)
+        else:
+            predicted = self.hybrid_scores(ratio)
+            if customers is not None:
+                predicted = self._candidates(self.candidate_customers.join(customers, "customer_id", "left_semi")).withColumn(
+                    "score", blend(ratio, F.col("collaborative"), F.col("content"))
+                )
+        actual = known.select("customer_id", "product_code", "n_orders", "n_inclusions", F.col("rate").alias("score"), F.lit(1).alias("is_actual"))
+        none = F.lit(None).cast("double")
+        return actual.unionByName(predicted.select("customer_id", "product_code", none.alias("n_orders"), none.alias("n_inclusions"), "score", F.lit(0).alias("is_actual")))
+
+    def recommendations(self, ratio: float | None = None, n: int | None = None, customers: DataFrame | None = None) -> DataFrame:
+        """Ranked recommendations under every option of the settings; with ``customers``, only theirs.
+
+        Customers are chosen before candidates are made, and never before the models are fitted.
+        """
         s = self.settings
-        rows = self.union_actual_predicted(ratio)
+        if s.timing_class is not None:
+            # the scored-customer file is needed only when a class is asked for
+            if self.classes_path is None:
+                raise ValueError("a timing class filter needs the scored-customer file (classes_path)")
+            of_class = customers_of_class(scored_classes(self.spark, self.classes_path), s.timing_class)
+            customers = of_class if customers is None else of_class.join(customers, "customer_id", "left_semi")
+        rows = self.union_actual_predicted(ratio, n, customers)
         if s.new_only:
             rows = rows.where(F.col("is_actual") == 0)
         if s.product is not None:
-            rows = rows.where(F.col("product_code") == F.lit(s.product))
-            ranked = rows.withColumn(
-                "rank",
-                F.row_number().over(Window.partitionBy("product_code").orderBy(score_key("score").desc(), F.col("customer_id").asc())).cast("int"),
-            )
+            ranked = rank_all(rows, score_key("score").desc(), F.col("customer_id").asc()).withColumn("rank", F.col("rank").cast("int"))
+            ranked = ranked if n is None else ranked.where(F.col("rank") <= n)
         else:
             ranked = top_per_customer(rows, "score", n, [F.col("is_actual").desc()])
-        if s.timing_class is not None:
-            # the scored-customer file is needed only when a class is asked for
-            if self.classes_path is None:
-                raise ValueError("a timing class filter needs the scored-customer file (classes_path)")
-            ranked = self.class_targeted(scored_classes(self.spark, self.classes_path), s.timing_class, ranked)
-        return ranked
+        return ranked if s.timing_class is None else ranked.withColumn("predicted_class", F.lit(s.timing_class))
 
-    def ranked_by_ratio(self, ratios: Sequence[float]) -> DataFrame:
-        """Actual and predicted rows ranked per customer at each content ratio, in one pass over the candidates.
+    def ranked_by_ratio(self, ratios: Sequence[float], n: int = 10) -> DataFrame:
+        """Actual and the ``n`` best predicted rows ranked per customer at each content ratio, in one pass over the customers.
 
-        ``rank`` counts all rows, ``new_rank`` only products that the customer never ordered.
+        ``rank`` counts all rows, ``new_rank`` only products that the customer never ordered; both are right up to ``n``.
         """
-
-        def scored(score) -> Column:
-            return F.inline(F.array(*[F.struct(F.lit(float(r)).alias("content_ratio"), score(float(r)).alias("score")) for r in ratios]))
-
-        actual = self.ratings.select("customer_id", "product_code", F.lit(1).alias("is_actual"), scored(lambda r: F.col("rate")))
-        predicted = self.candidate_inputs.select(
-            "customer_id", "product_code", F.lit(0).alias("is_actual"),
-            scored(lambda r: F.lit(1.0 - r) * F.col("collaborative") + F.lit(r) * F.col("content")),
-        )
+        each = F.explode(F.expr(double_array(ratios)))
+        actual = self.ratings.select("customer_id", each.alias("content_ratio"), "product_code", F.col("rate").alias("score"), F.lit(1).alias("is_actual"))
+        predicted = self.best_unseen(ratios, n).select("customer_id", "content_ratio", "product_code", "score", F.lit(0).alias("is_actual"), F.col("rank").alias("new_rank"))
         order = Window.partitionBy("customer_id", "content_ratio").orderBy(score_key("score").desc(), F.col("is_actual").desc(), F.col("product_code").asc())
-        new = F.sum(1 - F.col("is_actual")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return actual.unionByName(predicted).withColumn("rank", F.row_number().over(order).cast("int")).withColumn("new_rank", new.cast("int"))
-
-    def class_targeted(self, classes: DataFrame, timing_class: int, ranked: DataFrame | None = None) -> DataFrame:
-        """Rows of customers whose scored class is ``timing_class``, with that class attached."""
-        ranked = self.recommendations() if ranked is None else ranked
-        keep = classes.where(F.col("predicted_class") == timing_class).select("customer_id").distinct()
-        return ranked.join(keep, "customer_id", "left_semi").withColumn("predicted_class", F.lit(timing_class))
+        return actual.unionByName(predicted, allowMissingColumns=True).withColumn("rank", F.row_number().over(order).cast("int"))
+
+    def class_targeted(self, classes: DataFrame, timing_class: int) -> DataFrame:
+        """Recommendations of customers whose scored class is ``timing_class``, with that class attached."""
+        return self.recommendations(customers=customers_of_class(classes, timing_class)).withColumn("predicted_class", F.lit(timing_class))
 
     # ---------------------------------------------------------------- backtest
 

@@ -11,8 +11,9 @@ SQL = oracles.load_all()
 
 def job(name):
     """The job registered under ``name``: a batch job, or else a streaming job."""
-    if name in vars(reports):
-        return getattr(reports, name)
+    report = getattr(reports, name, None)
+    if report and report.__module__ == reports.__name__:  # not what the module imports
+        return report
     f = getattr(jobs, f"{name}_job", None) or getattr(jobs, name, None)
     if f is None or f.__module__ != jobs.__name__:
         f = getattr(stream_jobs, name)
