@@ -1,16 +1,16 @@
 """Runnable jobs over a folder of Parquet tables (receipt_lines, product_traits, timing_classes).
 
 Each job takes a SparkSession and the folder, and returns a DataFrame. Jobs whose purpose
-is to produce a table write it to a fresh run folder under the session's checkpoint folder
-and return the written table.
+is to produce a table publish it in the job's result store (see ``result_store``), where it
+replaces the result of the run before, and return the written table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +29,14 @@ from basketcast.plans import timing as tm
 from basketcast.plans.recommendation import Recommender, RecommenderSettings, scored_classes
 from basketcast.session import run_folder, stable_folder
 from basketcast.sources.readers import read_product_traits, read_receipt_lines, table_path, validate_product_traits
+from basketcast.sources.schemas import TRAIT_COLUMNS
+from basketcast.sources.results import ResultStore
 from basketcast.sources.writers import write_table
 
+log = logging.getLogger(__name__)
+
 AS_OF = DEFAULT_AS_OF
+LIVE_DATE = date(2022, 12, 31)
 DECAYS = (0.0, 0.05, 0.1)
 CONTENT_RATIOS = (0.0, 0.25, 0.5, 0.75, 1.0)
 SOONEST_CLASS = 2
@@ -59,8 +64,15 @@ def _timing(spark: SparkSession, folder: str, cutoff: date = AS_OF) -> tm.Timing
     return tm.TimingFeatures(spark, _lines(folder), cutoff)
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str, run: str | None = None) -> DataFrame:
-    return write_table(df, f"{run or run_folder(spark, name)}/{name}")
+def result_store(spark: SparkSession, folder: str, job: str) -> ResultStore:
+    """Where a job keeps its results for a folder of input tables; each run replaces those of the one before."""
+    return ResultStore(spark, stable_folder(spark, f"results/{job}-{hashlib.sha1(_lines(folder).encode()).hexdigest()[:16]}"))
+
+
+def _publish(spark: SparkSession, folder: str, job: str, df: DataFrame, name: str | None = None) -> DataFrame:
+    """Make ``df`` the current result of a job, in one table."""
+    with result_store(spark, folder, job).new_version() as run:
+        return run.write(name or job, df)
 
 
 # ============================================================== cleaning and splitting
@@ -166,7 +178,7 @@ def inclusion_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reorder_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's ten most reordered universe products, written as a table."""
-    return _write(spark, _recommender(spark, folder).reorder_ranking(10), "reorder_recommendations")
+    return _publish(spark, folder, "reorder_recommendations", _recommender(spark, folder).reorder_ranking(10))
 
 
 def decayed_reorder_recommendations(spark: SparkSession, folder: str, decay: float = 0.05) -> DataFrame:
@@ -227,7 +239,7 @@ def basket_size_success(spark: SparkSession, folder: str) -> DataFrame:
 def reorder_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Hit rates of the reorder ranking, written as the accuracy table."""
     r = _recommender(spark, folder)
-    return _write(spark, r.backtest(r.reorder_ranking(10)), "reorder_accuracy")
+    return _publish(spark, folder, "reorder_backtest", r.backtest(r.reorder_ranking(10)), "reorder_accuracy")
 
 
 def daypart_backtest(spark: SparkSession, folder: str, daypart: str = "Dinner") -> DataFrame:
@@ -264,7 +276,7 @@ def product_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean trait vector and size of each product cluster, written as a table."""
-    return _write(spark, _recommender(spark, folder).cluster_profile, "content_clusters")
+    return _publish(spark, folder, "content_cluster_profile", _recommender(spark, folder).cluster_profile, "content_clusters")
 
 
 def cluster_order_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,16 +327,16 @@ def rank_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def product_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     """The full recommender run: cluster profile and ranked recommendations, both written."""
     r = _recommender(spark, folder, validate=True)
-    run = run_folder(spark, "product_recommendation")
-    _write(spark, r.cluster_profile, "content_clusters", run)
     recs = r.recommendations().select("customer_id", "product_code", "n_orders", "n_inclusions", "score", "is_actual", "rank")
-    return _write(spark, recs, "recommendations", run)
+    with result_store(spark, folder, "product_recommendation").new_version() as run:
+        run.write("content_clusters", r.cluster_profile)
+        return run.write("recommendations", recs)
 
 
 def new_item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendations of products the customer never ordered, written as a table."""
     r = _recommender(spark, folder, new_only=True)
-    return _write(spark, r.recommendations().select("customer_id", "product_code", "score", "rank"), "new_item_recommendations")
+    return _publish(spark, folder, "new_item_recommendations", r.recommendations().select("customer_id", "product_code", "score", "rank"))
 
 
 def product_audience(spark: SparkSession, folder: str, product: str | None = None) -> DataFrame:
@@ -346,7 +358,7 @@ def class_targeted_recommendations(spark: SparkSession, folder: str, timing_clas
 def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Hit rates of the full recommender, written as the accuracy table."""
     r = _recommender(spark, folder)
-    return _write(spark, r.backtest(r.recommendations(n=10)), "recommendation_accuracy")
+    return _publish(spark, folder, "recommendation_backtest", r.backtest(r.recommendations(n=10)), "recommendation_accuracy")
 
 
 def new_items_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,11 +489,6 @@ def segment_label_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 # ============================================================== timing classifier
 
 
-def _model_path(spark: SparkSession, folder: str, cutoff: date) -> str:
-    key = hashlib.sha1(f"{_lines(folder)}|{cutoff.isoformat()}".encode()).hexdigest()[:16]
-    return stable_folder(spark, f"timing-model-{key}")
-
-
 def _labelled(spark: SparkSession, folder: str, cutoff: date = AS_OF) -> DataFrame:
     return tm.split_train_test(_timing(spark, folder, cutoff).feature_matrix())
 
@@ -491,26 +498,42 @@ def _fit(spark: SparkSession, folder: str, cutoff: date = AS_OF):
     return tm.train_timing_model(rows.where(F.col("split") == "train")), rows
 
 
-def _saved_model(spark: SparkSession, folder: str, cutoff: date = AS_OF):
-    """The saved timing model of this input and cutoff, trained and saved when missing."""
-    path = _model_path(spark, folder, cutoff)
-    try:
-        spark.read.text(f"{path}/metadata")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        model, _ = _fit(spark, folder, cutoff)
-        tm.save_model(model, path)
-    return tm.load_model(path)
+def model_store(spark: SparkSession, folder: str, cutoff: date) -> ResultStore:
+    """Where the timing model of a training cutoff is, with a table ``trained_on`` that describes its input."""
+    return result_store(spark, folder, f"timing-model-{cutoff.isoformat()}")
+
+
+def _save_model(spark: SparkSession, folder: str, cutoff: date, model) -> None:
+    """Save the model with the fingerprint of the lines that it learned from, replacing the one before."""
+    with model_store(spark, folder, cutoff).new_version() as run:
+        tm.save_model(model, run.path("model"))
+        run.write("trained_on", tm.input_fingerprint(read_receipt_lines(spark, _lines(folder), tm.TIMING_INPUT_COLUMNS)))
+
+
+def saved_model(spark: SparkSession, folder: str, cutoff: date = AS_OF):
+    """The saved timing model of a training cutoff, trained and saved first if there is none or its lines have changed.
+
+    Lines of days after the last one that the model saw change nothing.
+    """
+    store = model_store(spark, folder, cutoff)
+    if store.current_version():
+        before = store.read("trained_on")
+        lines = read_receipt_lines(spark, _lines(folder), tm.TIMING_INPUT_COLUMNS)
+        if before.first() == tm.input_fingerprint(lines, before.first()["until"]).first():
+            return tm.load_model(store.path("model"))
+        log.warning("the receipt lines that the timing model of %s learned from have changed; training it again", cutoff)
+    model, _ = _fit(spark, folder, cutoff)
+    _save_model(spark, folder, cutoff, model)
+    return tm.load_model(store.path("model"))
 
 
 def train_timing_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the freshly fitted classifier on its training customers.
 
-    The model is kept in the model folder of this input, where scoring jobs find it.
+    The model is kept in the model store of this input, where scoring jobs find it.
     """
     model, rows = _fit(spark, folder)
-    tm.save_model(model, _model_path(spark, folder, AS_OF))
+    _save_model(spark, folder, AS_OF, model)
     train = rows.where(F.col("split") == "train")
     return tm.predict_timing(model, train).select("customer_id", "label", "predicted_class")
 
@@ -524,54 +547,64 @@ def classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def persist_timing_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions before saving and after loading the model in a separate session.
 
-    The model is saved to the model folder of this input, replacing an earlier one.
+    The model is saved to the model store of this input, replacing an earlier one.
     """
     model, rows = _fit(spark, folder)
-    path = _model_path(spark, folder, AS_OF)
-    tm.save_model(model, path)
-    loaded = tm.load_model(path, spark.newSession())
+    _save_model(spark, folder, AS_OF, model)
+    loaded = tm.load_model(model_store(spark, folder, AS_OF).path("model"), spark.newSession())
     feats = rows.drop("split")
     before = tm.predict_timing(model, feats).select("customer_id", F.col("predicted_class").alias("before"))
     after = tm.predict_timing(loaded, feats).select("customer_id", F.col("predicted_class").alias("after"))
     return before.join(after, "customer_id")
 
 
-def timing_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Train, save the model for scoring, and write the train/test accuracy table."""
-    model, rows = _fit(spark, folder)
-    tm.save_model(model, _model_path(spark, folder, AS_OF))
-    return _write(spark, tm.accuracy_by_split(tm.predict_timing(model, rows)), "timing_accuracy")
+def timing_model_training(spark: SparkSession, folder: str, cutoff: date = AS_OF) -> DataFrame:
+    """Train at the cutoff, save the model for scoring, and write the train/test accuracy table."""
+    model, rows = _fit(spark, folder, cutoff)
+    _save_model(spark, folder, cutoff, model)
+    return _publish(spark, folder, "timing_model_training", tm.accuracy_by_split(tm.predict_timing(model, rows)), "timing_accuracy")
 
 
 def predict_timing_class(spark: SparkSession, folder: str) -> DataFrame:
     """Saved model's timing class for every eligible customer at the as-of date."""
-    model = _saved_model(spark, folder)
-    feats = _timing(spark, folder).feature_matrix(with_label=False)
-    return tm.predict_timing(model, feats).select("customer_id", "predicted_class")
+    return scored_customers(spark, folder).select("customer_id", "predicted_class")
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    model = _saved_model(spark, folder)
-    feats = _timing(spark, folder).feature_matrix(with_label=False)
-    scored = tm.class_text(tm.predict_timing(model, feats))
-    return scored.select(
+def scored_customers(spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: date = AS_OF) -> DataFrame:
+    """Features at ``as_of`` and the class that the model trained at ``cutoff`` predicts from them; later lines change nothing."""
+    model = saved_model(spark, folder, cutoff)
+    feats = tm.TimingFeatures(spark, _lines(folder), as_of, until=as_of).feature_matrix(with_label=False)
+    return tm.class_text(tm.predict_timing(model, feats)).select(
         "customer_id", "recency", "recency_cluster", "revenue", "revenue_cluster", "frequency", "frequency_cluster",
         "overall_score", "segment", "day_diff", "day_diff2", "day_diff3", "gap_mean", "gap_std", "predicted_class", "next_purchase",
     )
 
 
-def timing_customer_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def timing_customer_scoring(spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: date = AS_OF) -> DataFrame:
     """Score eligible customers with the saved model and write the scored-customer table."""
-    return _write(spark, _scored(spark, folder), "scored_customers")
+    return _publish(spark, folder, "timing_customer_scoring", scored_customers(spark, folder, as_of, cutoff), "scored_customers")
 
 
 def scored_class_recommendations(spark: SparkSession, folder: str, timing_class: int = SOONEST_CLASS) -> DataFrame:
-    """Score customers, then keep the recommendations of those predicted in the given class."""
-    run = run_folder(spark, "scored_class_recommendations")
-    scored = _write(spark, _scored(spark, folder), "scored_customers", run)
+    """Score customers, then make the recommendations of those predicted in the given class."""
     r = _recommender(spark, folder)
-    out = r.class_targeted(scored.select("customer_id", "predicted_class"), timing_class)
-    return _write(spark, out.select("customer_id", "product_code", "score", "is_actual", "rank", "predicted_class"), "class_recommendations", run)
+    with result_store(spark, folder, "scored_class_recommendations").new_version() as run:
+        scored = run.write("scored_customers", scored_customers(spark, folder))
+        out = r.class_targeted(scored.select("customer_id", "predicted_class"), timing_class)
+        return run.write("class_recommendations", out.select("customer_id", "product_code", "score", "is_actual", "rank", "predicted_class"))
+
+
+def live_campaign_list(spark: SparkSession, folder: str, as_of: date = LIVE_DATE, cutoff: date = AS_OF) -> DataFrame:
+    """For a campaign at ``as_of``: when each customer will likely order next, their usual product and the best new one.
+
+    The classifier was trained at an earlier ``cutoff``; features, reorder rates and recommendations are rebuilt at
+    ``as_of``, and later lines change nothing. Lists customers with at least four purchase days.
+    """
+    r = _recommender(spark, folder, as_of=as_of)
+    scored = scored_customers(spark, folder, as_of, cutoff).select("customer_id", "predicted_class", "next_purchase")
+    usual = r.reorder_ranking(1).select("customer_id", F.col("product_code").alias("usual_product"), F.col("rate").alias("usual_rate"))
+    new = r.top_predictions(1).select("customer_id", F.col("product_code").alias("new_product"), F.col("score").alias("new_score"))
+    return _publish(spark, folder, "live_campaign_list", scored.join(usual, "customer_id", "left").join(new, "customer_id", "left"))
 
 
 # ============================================================== scored-customer file
@@ -650,10 +683,10 @@ def recommendations_csv(spark: SparkSession, folder: str) -> DataFrame:
     are read back and returned.
     """
     r = _recommender(spark, folder)
-    run = run_folder(spark, "recommendations_csv")
-    write_table(r.cluster_profile, f"{run}/content_clusters", fmt="csv")
     recs = r.recommendations().select("customer_id", "product_code", "n_orders", "n_inclusions", "score", "is_actual", "rank")
-    return write_table(recs, f"{run}/recommendations", fmt="csv")
+    with result_store(spark, folder, "recommendations_csv").new_version() as run:
+        run.write("content_clusters", r.cluster_profile, fmt="csv")
+        return run.write("recommendations", recs, fmt="csv")
 
 
 # ============================================================== tuning reports
@@ -720,12 +753,32 @@ def scored_classes_export(spark: SparkSession, folder: str) -> DataFrame:
     class-targeted recommender runs read; the returned rows are those read back through
     the same normalisation, so the round trip is checked end to end.
     """
-    scored = _scored(spark, folder)
+    scored = scored_customers(spark, folder)
     text = scored.select(
         F.col("customer_id").alias("token_primary_account_identifier"),
         F.col("predicted_class").cast("string").alias("predicted_cluster"),
         F.lit(AS_OF.isoformat()).alias("run_date"),
     )
-    path = f"{run_folder(spark, 'scored_classes_export')}/timing_classes.csv"
-    write_table(text, path, fmt="csv")
-    return scored_classes(spark, path)
+    with result_store(spark, folder, "scored_classes_export").new_version() as run:
+        run.write("timing_classes.csv", text, fmt="csv")
+        return scored_classes(spark, run.path("timing_classes.csv"))
+
+
+# ============================================================== campaign content
+
+
+def class_trait_demand(spark: SparkSession, lines_path: str, traits_path: str, classes_path: str, as_of: date = AS_OF) -> DataFrame:
+    """What kinds of product the customers of each predicted timing class order, to choose campaign content.
+
+    Traits and classes may be headed CSV files, read by column name. For each class with an order and each trait:
+    ``n_orders`` of its customers, ``n_with_trait`` of them holding a product with the trait, and their ``share``. A customer
+    listed with two classes counts in both.
+    """
+    r = Recommender(spark, lines_path, traits_path, RecommenderSettings(as_of=as_of), keep_lines=False)
+    flags = [F.max(c).alias(c) for c in TRAIT_COLUMNS]
+    orders = r.history.join(bounded_broadcast(r.traits), "product_code").groupBy("customer_id", "order_id").agg(*flags)
+    totals = orders.join(scored_classes(spark, classes_path), "customer_id").groupBy("predicted_class").agg(
+        F.count(F.lit(1)).alias("n_orders"), *[F.count_if(F.col(c) == 1).alias(c) for c in TRAIT_COLUMNS]
+    )
+    rows = totals.unpivot(["predicted_class", "n_orders"], TRAIT_COLUMNS, "trait", "n_with_trait")
+    return rows.select("predicted_class", "trait", "n_orders", "n_with_trait", (F.col("n_with_trait") / F.col("n_orders")).alias("share"))

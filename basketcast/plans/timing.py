@@ -184,6 +184,16 @@ def accuracy_by_class(predicted: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*rows))).withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_predicted").cast("double")))
 
 
+def input_fingerprint(lines: DataFrame, until: date | None = None) -> DataFrame:
+    """One row that tells whether the timing job's columns of all lines up to ``until`` (by default the last day) are the same.
+
+    Row order and files don't matter; ``content`` adds up a hash of each line.
+    """
+    day = business_day("business_date")
+    kept = lines if until is None else lines.where(day <= F.lit(until))
+    return kept.agg(F.max(day).alias("until"), F.count(F.lit(1)).alias("n_lines"), F.sum(F.xxhash64(*TIMING_INPUT_COLUMNS).cast("decimal(20,0)")).alias("content"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save the model, replacing an earlier one at the same path."""
     model.write().overwrite().save(path)

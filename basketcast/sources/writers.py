@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,4 +28,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
         flat.write.mode("overwrite").options(**keep_text).csv(path)
         return spark.read.schema(flat.schema).options(**keep_text).csv(path)
     df.write.mode("overwrite").parquet(path)
+    return read_table(spark, path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``write_table`` wrote as Parquet."""
     return spark.read.parquet(path)
