@@ -147,18 +147,22 @@ def _grow_groups(parts: list[np.ndarray], universe: int, percent: int) -> np.nda
     return group
 
 
-def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``id`` may be a ``holder`` of ``wanted``.
+def mark_likely(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """The rows with a column ``likely``: false only where the key is surely none of ``wanted``.
 
-    A bitmap of ``BITS`` bits (8 MB, whatever the tables' sizes) holds the hashes of all holders, so that most texts that
-    a join would drop aren't shuffled for it. With many more holders than bits it lets all rows through.
+    A bitmap of ``BITS`` bits (8 MB, whatever the tables' sizes) holds the hashes of all wanted keys, so that most rows
+    that a join would drop, or leave alone, needn't be shuffled for it. With many more keys than bits all rows are likely.
     """
-    hashed = wanted.select(F.pmod(F.xxhash64("holder"), F.lit(BITS)).alias("bit"))
+    hashed = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(BITS)).alias("bit"))
     maps = hashed.groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
-    at = rows.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(BITS)))
-    held = at.join(F.broadcast(maps), F.expr("bitmap_bucket_number(bit) = bucket"))
+    at = rows.select("*", F.pmod(F.xxhash64(key), F.lit(BITS)).alias("bit"))
     byte = "cast(conv(hex(substring(bits, cast(bitmap_bit_position(bit) div 8 as int) + 1, 1)), 16, 10) as int)"
-    return held.filter(F.expr(f"getbit({byte}, cast(bitmap_bit_position(bit) % 8 as int)) = 1")).select(rows.columns)
+    likely = F.coalesce(F.expr(f"getbit({byte}, cast(bitmap_bit_position(bit) % 8 as int)) = 1"), F.lit(False))
+    return at.join(F.broadcast(maps), F.expr("bitmap_bucket_number(bit) = bucket"), "left").select(*rows.columns, likely.alias("likely"))
+
+
+def _likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return mark_likely(texts, "id", wanted, "holder").filter("likely").drop("likely")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

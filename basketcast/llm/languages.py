@@ -20,7 +20,7 @@ BLOCK_CHARS = 1_000_000
 def _symbols() -> np.ndarray:
     """The symbol of each code point: letters have 1 to 63, shared where there are more; all else has 0."""
     table = np.zeros(0x110000, np.uint8)
-    for code in range(0x30000):
+    for code in range(0x40000):
         if (c := chr(code)).isalpha():
             table[code] = 1 + ord(c.lower()[0]) % (LETTERS - 1)
     return table

@@ -44,7 +44,7 @@ def policy_mask(policy: str) -> int:
 
 def words(text: Column) -> Column:
     """The words of a text: runs without U+0020 and U+0009 to U+000D. Null and blank texts have none."""
-    inner = F.regexp_replace(F.coalesce(text, F.lit("")), f"^[{SPACES}]+|[{SPACES}]+$", "")
+    inner = F.regexp_replace(F.coalesce(text, F.lit("")), f"^[{SPACES}]+|[{SPACES}]+\\z", "")
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, f"[{SPACES}]+"))
 
 

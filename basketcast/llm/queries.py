@@ -75,7 +75,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of the pattern matches, and all spans."""
-    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    found = secrets.find_secrets(_table(spark, folder, "documents"), words=_tokenizer())
 
     def number(kind: str):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -164,6 +164,52 @@ def test_prose_beside_names_is_no_secret():
     assert secrets.secret_spans("The standard bearer understands that the compass is magnificent; authorization is required.") == []
 
 
+def test_words_of_a_vocabulary_are_no_secret(tokenizer):
+    ranks = secrets.word_ranks(tokenizer)
+    prose = """The password is required before the token is generated by the server. The secret is preparation, and this password is
+    case-sensitive; the passphrase is optional/unused. Our credentials are checked, a bearer understands why the token is (usually) refreshed.
+    passphrase: international auth_key => authentication private key: unavailable"""
+    assert secrets.secret_spans(prose, 10.0, ranks) == []
+    # all credentials here are made up for the test
+    for value in ("kT9#xw2LmQ", "correct$horse7battery", "qZxVbnWpLrTk", "p@9!xKv#2Lq$"):
+        assert secrets.secret_spans(f"the password is {value}, ok", 10.0, ranks) == [("guess", 16, 16 + len(value))]
+
+
+def cheapest_cut(value):
+    """The cost over all ways to cut a value, as the sum over parts found one by one."""
+    from math import log10
+
+    each = log10(sum(n for n, kind in ((10, str.isdigit), (26, str.islower), (26, str.isupper), (33, lambda c: not c.isalnum())) if any(map(kind, value))) or 1)
+    runs = {(a, b): cost for a, b, cost in reversed(sorted(secrets._runs(value.lower()), key=lambda r: r[2]))}
+
+    def cost(start, end):
+        options = [each] if end == start + 1 else []
+        if (start, end) in runs:
+            options.append(runs[start, end] + 0.3)
+        if rank := secrets.RANK.get(value[start:end].lower()) if end - start > 2 else None:
+            options.append(log10(2 * rank) + 0.3 * (value[start:end] != value[start:end].lower()) + 0.3)
+        return min(options, default=float("inf"))
+
+    def best(start):
+        return min((cost(start, end) + best(end) for end in range(start + 1, len(value) + 1)), default=0.0)
+
+    return best(0)
+
+
+@pytest.mark.parametrize("value", ["Monkey99", "aaaab1", "qwertyX", "p4ss2019!", "loveLOVE", "20210304", "zxcvb", "k"])
+def test_guess_cost_is_that_of_the_cheapest_cut(value):
+    assert abs(secrets.guess_cost(value) - cheapest_cut(value)) < 1e-9
+
+
+def test_a_last_line_separator_is_a_word(spark):
+    texts = ["one two \x85", "one two \u2028", "one two \n"]
+    assert [r.n_words for r in quality.quality_ledger(frame(spark, texts)).orderBy("doc_id").collect()] == [3, 3, 2]
+
+
+def test_rare_letters_count():
+    assert languages.profiles().text("\U00030005\U00030006 \U00031350") is not None and languages.profiles().text("12 ...") is None
+
+
 LANGUAGES = {"en": "the of and that with this thing ring", "fr": "que les été dans pour être avec où", "de": "über nicht sch ung keit der und ein"}
 
 
