@@ -16,8 +16,15 @@ from basketcast.llm import jaccard, mixing, packing, quality, secrets
 from basketcast.session import run_folder
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality policy rejects; their number is an observed metric of the query."""
+    """Drop the documents that the quality policy rejects; their number is an observed metric of the query.
+
+    Null texts are rejected, as they have too few words; repeated rows are judged alike. An empty table stays empty.
+    """
     passes = quality.passes(F.col("failures"), "v1")
     ledger = quality.quality_ledger(docs, with_rows=True)
     # the observation also keeps Spark from moving the filter, and with it a second copy of all rules, below the measuring
@@ -31,30 +38,34 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Ids may repeat or be null, so a row is known by its id and its text. Of rows that are equal in both, one stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-    keyed = docs.withColumn("key", key)
+    keyed = docs.select(key.alias("key"), "text", F.struct("*").alias("document"))
     groups = jaccard.near_duplicates(keyed, id_col="key").groupBy("key").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
     listed = f"{run_folder(spark, 'copies')}/keys"
-    # written and read again, so that Spark knows how many there are
     groups.filter("key <> first or rows > 1").select("key", F.expr("key = first").alias("stays")).write.parquet(listed)
     copies = spark.read.parquet(listed)
-    single = keyed.join(copies, "key", "left_anti").select(docs.columns)
-    repeated = keyed.join(copies.filter("stays"), "key", "left_semi")
-    return single.unionByName(repeated.groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    # most documents have no copies, and so needn't be moved to look for them
+    marked = jaccard.mark_likely(keyed.select("key", "document"), "key", copies, "key")
+    looked_up = marked.filter("likely").join(copies, "key", "left")
+    single = marked.filter("not likely").select("document").unionByName(looked_up.filter("stays is null").select("document"))
+    return single.unionByName(looked_up.filter("stays").groupBy("key").agg(F.min("document").alias("document")).select("document")).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret in the texts by a mark."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret in the texts by a mark. Null texts stay null; every row stays."""
+    return secrets.redact_secrets(docs, words=_tokenizer()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from each source the words that its weight gives it; a document may occur up to three times."""
+    """Take from each source the words that its weight gives it; a document may occur up to three times.
+
+    Null and empty texts have no words and are left out; documents without a source are one source, and repeated rows each take part.
+    """
     return mixing.deal_documents(mixing.plan_mix(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of at most 2048."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pack the documents' tokens into sequences of at most 2048. A null text has only its end mark; an empty table gives no pieces."""
+    return packing.pack_documents(docs, _tokenizer())
 
 
 STAGES = [
