@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import hit_flags, prefix_success
+from basketcast.operators.joins import bounded_broadcast
 
 BASKET_SIZES = list(range(1, 11))
 
@@ -13,7 +14,7 @@ BASKET_SIZES = list(range(1, 11))
 def future_universe_lines(future_lines: DataFrame, universe: DataFrame) -> DataFrame:
     """Distinct universe products of each future order, with the earliest day of each."""
     return (
-        future_lines.join(F.broadcast(universe.select("product_code")), "product_code", "left_semi")
+        future_lines.join(bounded_broadcast(universe.select("product_code")), "product_code", "left_semi")
         .groupBy("customer_id", "order_id", "product_code")
         .agg(F.min("day").alias("day"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import history_discount
+from basketcast.operators.joins import bounded_broadcast
 from basketcast.operators.kmeans import fit_kmeans_vectors, nearest_centre
 from basketcast.sources.schemas import TRAIT_COLUMNS
 
@@ -23,7 +24,7 @@ def product_clusters(traits: DataFrame, k: int = 10) -> tuple[DataFrame, list[li
 
 def cluster_profile(traits: DataFrame, clusters: DataFrame) -> DataFrame:
     """Mean trait vector and size of each cluster."""
-    joined = traits.join(F.broadcast(clusters), "product_code")
+    joined = traits.join(bounded_broadcast(clusters), "product_code")
     return (
         joined.groupBy("cluster_id")
         .agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in TRAIT_COLUMNS], F.count(F.lit(1)).alias("cluster_size"))
@@ -40,7 +41,7 @@ def cluster_order_share(items: DataFrame, clusters: DataFrame, order_counts: Dat
     against a cluster table.
     """
     per_order = (
-        items.join(F.broadcast(clusters), "product_code")
+        items.join(bounded_broadcast(clusters), "product_code")
         .groupBy("customer_id", "order_id", "cluster_id")
         .agg(F.max("order_weight").alias("w"))
     )

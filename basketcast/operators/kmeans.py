@@ -4,6 +4,8 @@ Each step assigns points to the nearest centre with a built-in expression over t
 centres (passed as literals) and aggregates the new centres; only the k centres travel to
 the driver. Both fits run on distinct values with a weight (how many rows share the value),
 so equal values always share a cluster and the iterated table is as small as it can be.
+In one dimension clusters are ranges, so there a step adds up the totals of sorted blocks
+and reads only blocks that a cut goes through.
 Starting centres are deterministic, ties go to the lower cluster id, and a cluster that
 empties is moved to the point farthest from its centre, so min(k, distinct values)
 clusters come out.
@@ -11,10 +13,12 @@ clusters come out.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.session import checkpoint_dir
+from basketcast.session import checkpoint_dir, run_folder
 from basketcast.functions.literals import double_array, nested_double_array, quoted, sql_string, view_name
 
 MAX_STEPS = 300
@@ -32,7 +36,7 @@ def _nearest_1d(value: Column, centres: list[float]) -> Column:
     """Index of the nearest of ascending centres; a value midway goes to the lower one."""
     if len(centres) < 2:
         return F.lit(0)
-    mids = _doubles([(lo + hi) / 2.0 for lo, hi in zip(centres, centres[1:])])
+    mids = _doubles(_midpoints(centres))
     return F.size(F.filter(mids, lambda m: value > m))
 
 
@@ -47,8 +51,54 @@ def fit_kmeans_1d(values: DataFrame, measures: list[str], k: int = 3, max_steps:
         part = values.groupBy(F.col(m).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
         part = part.where(F.col("v").isNotNull()).select(F.lit(m).alias("measure"), "v", "w")
         hist = part if hist is None else hist.unionByName(part)
-    checkpoint_dir(values.sparkSession)
-    return _lloyd_1d(hist.checkpoint(), measures, k, max_steps)
+    return _lloyd_1d(_SortedValues(hist), measures, k, max_steps)
+
+
+class _SortedValues:
+    """Weighted distinct values, written in sorted blocks whose totals are known.
+
+    There are at most as many blocks as shuffle partitions, so their totals fit the driver however many values there are.
+    """
+
+    def __init__(self, hist: DataFrame):
+        self.spark = hist.sparkSession
+        folder = run_folder(self.spark, "sorted-values")
+        hist.repartitionByRange("measure", "v").withColumn("block", F.spark_partition_id()).write.partitionBy("block").parquet(folder)
+        self.rows = self.spark.read.schema("measure string, v double, w bigint, block int").parquet(folder)
+        self.blocks = self.rows.groupBy("measure", "block").agg(
+            F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("w").alias("w"), F.sum(F.col("w") * F.col("v")).alias("wv")
+        ).orderBy("measure", "block").collect()
+
+    def cluster_totals(self, centres: dict[str, list[float]]) -> dict[str, dict[int, tuple[int, float]]]:
+        """Weight and weighted sum of the values nearest to each of a measure's ascending centres."""
+        cuts = {m: _midpoints(cs) for m, cs in centres.items()}
+        totals: dict[str, dict[int, tuple[int, float]]] = {m: {} for m in centres}
+
+        def add(measure: str, cluster: int, w: int, wv: float) -> None:
+            had_w, had_wv = totals[measure].get(cluster, (0, 0.0))
+            totals[measure][cluster] = (had_w + w, had_wv + wv)
+
+        divided = set()
+        for b in self.blocks:
+            # a value on a cut belongs below it
+            first, last = (bisect_left(cuts[b["measure"]], b[end]) for end in ("lo", "hi"))
+            if first == last:
+                add(b["measure"], first, b["w"], b["wv"])
+            else:
+                divided.add((b["measure"], b["block"]))
+        if divided:
+            inside = self.rows.where(F.col("block").isin(sorted({block for _, block in divided})))
+            parts = inside.groupBy("measure", "block", F.expr(_assign_1d_sql(cuts)).alias("cluster")).agg(
+                F.sum("w").alias("w"), F.sum(F.col("w") * F.col("v")).alias("wv")
+            )
+            for r in sorted(parts.collect()):
+                if (r["measure"], r["block"]) in divided:
+                    add(r["measure"], r["cluster"], r["w"], r["wv"])
+        return totals
+
+
+def _midpoints(centres: list[float]) -> list[float]:
+    return [(lo + hi) / 2.0 for lo, hi in zip(centres, centres[1:])]
 
 
 def _initial_centres_1d(hist: DataFrame, measures: list[str], k: int) -> dict[str, list[float]]:
@@ -72,46 +122,30 @@ def _initial_centres_1d(hist: DataFrame, measures: list[str], k: int) -> dict[st
     return out
 
 
-def _assign_1d_sql(centres: dict[str, list[float]]) -> str:
-    branches = []
-    for m, cs in centres.items():
-        if len(cs) >= 2:
-            mids = [(lo + hi) / 2.0 for lo, hi in zip(cs, cs[1:])]
-            branches.append(f"WHEN measure = {sql_string(m)} THEN size(filter({double_array(mids)}, x -> v > x))")
+def _assign_1d_sql(cuts: dict[str, list[float]]) -> str:
+    branches = [f"WHEN measure = {sql_string(m)} THEN size(filter({double_array(mids)}, x -> v > x))" for m, mids in cuts.items() if mids]
     return "CASE " + " ".join(branches) + " ELSE 0 END" if branches else "0"
 
 
-def _lloyd_1d(hist: DataFrame, measures: list[str], k: int, max_steps: int) -> dict[str, list[float]]:
-    spark = hist.sparkSession
-    view = view_name("kmeans_values")
-    hist.createOrReplaceTempView(view)
-    try:
-        centres = _initial_centres_1d(hist, measures, k)
-        previous = None
-        for _ in range(max_steps):
-            stats = spark.sql(
-                f"SELECT measure, c, sum(w) AS sw, sum(w * v) AS swv "
-                f"FROM (SELECT measure, v, w, {_assign_1d_sql(centres)} AS c FROM {view}) GROUP BY measure, c"
-            ).collect()
-            by_measure: dict[str, dict[int, tuple[int, float]]] = {}
-            for r in stats:
-                by_measure.setdefault(r["measure"], {})[r["c"]] = (r["sw"], r["swv"])
-            # in one dimension the cluster sizes settle the clusters, and unlike sums they are exact
-            snapshot = {m: sorted((c, w) for c, (w, _) in d.items()) for m, d in by_measure.items()}
-            if snapshot == previous:
-                return centres
-            previous = snapshot
-            new = {}
-            for m, cs in centres.items():
-                d = by_measure.get(m, {})
-                means = [d[i][1] / d[i][0] if i in d else None for i in range(len(cs))]
-                if any(x is None for x in means):
-                    means = _refill_empty_1d(hist, m, cs, means)
-                new[m] = sorted(means)
-            centres = new
-        raise RuntimeError(f"k-means has not settled after {max_steps} steps")
-    finally:
-        spark.catalog.dropTempView(view)
+def _lloyd_1d(values: _SortedValues, measures: list[str], k: int, max_steps: int) -> dict[str, list[float]]:
+    centres = _initial_centres_1d(values.rows, measures, k)
+    previous = None
+    for _ in range(max_steps):
+        by_measure = values.cluster_totals(centres)
+        # in one dimension the cluster sizes settle the clusters, and unlike sums they are exact
+        snapshot = {m: sorted((c, w) for c, (w, _) in d.items()) for m, d in by_measure.items()}
+        if snapshot == previous:
+            return centres
+        previous = snapshot
+        new = {}
+        for m, cs in centres.items():
+            d = by_measure[m]
+            means = [d[i][1] / d[i][0] if i in d else None for i in range(len(cs))]
+            if any(x is None for x in means):
+                means = _refill_empty_1d(values.rows, m, cs, means)
+            new[m] = sorted(means)
+        centres = new
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
 
 
 def _refill_empty_1d(hist: DataFrame, measure: str, cs: list[float], means: list[float | None]) -> list[float]:

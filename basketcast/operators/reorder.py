@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import score_key
+from basketcast.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from basketcast.operators.ranking import rank_all
 
 
 def order_items(weighted_lines: DataFrame) -> DataFrame:
@@ -53,22 +55,23 @@ def product_universe(revenue: DataFrame, size: int = 125) -> DataFrame:
     """The ``size`` products with the highest sales (compared to the cent), ties by code.
 
     ``orderBy().limit()`` runs as a top-k per partition, so the product table is never
-    sorted in one place; the ranked result holds at most ``size`` rows.
+    sorted in one place; the ranked result holds at most ``size`` rows. A universe too large for one task is ranked by ranges.
     """
-    top = revenue.orderBy(F.round("gross_sales", 2).desc(), F.col("product_code").asc()).limit(size)
-    order = Window.orderBy(F.round("gross_sales", 2).desc(), F.col("product_code").asc())
-    return top.select(
-        F.row_number().over(order).cast("int").alias("rank"), "product_code", "gross_sales"
-    )
+    order = [F.round("gross_sales", 2).desc(), F.col("product_code").asc()]
+    if size > BROADCAST_ROW_LIMIT:
+        ranked = rank_all(revenue, *order).where(F.col("rank") <= size)
+    else:
+        ranked = revenue.orderBy(*order).limit(size).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "product_code", "gross_sales")
 
 
 def inclusion_rates(items: DataFrame, universe: DataFrame) -> DataFrame:
     """Rated pairs: each universe product a customer bought, with its inclusion rate.
 
-    ``universe`` is at most the universe size in rows, so it is broadcast.
+    ``universe`` is broadcast if it is small.
     """
     inclusions = weighted_product_inclusions(
-        items.join(F.broadcast(universe.select("product_code")), "product_code", "left_semi")
+        items.join(bounded_broadcast(universe.select("product_code")), "product_code", "left_semi")
     )
     return (
         inclusions.join(weighted_order_count(items), "customer_id")

@@ -36,16 +36,17 @@ def quarantine_reason() -> Column:
 
 
 def ingest_receipt_lines(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into typed lines and quarantined rows; write both under ``target``.
+    """Split raw lines into typed lines and quarantined rows; write both under ``target`` and return them.
 
-    One pass tags every row with its reason (null for a good row); the good rows and the
-    quarantined rows are written as two tables and returned. Clean plus quarantined rows
-    equal the input rows.
+    The input is read and written once: a row goes to the folder ``kind=line`` with its typed columns, or to
+    ``kind=quarantined`` with its raw columns and the reason. Clean plus quarantined rows equal the input rows.
     """
     raw = read_receipt_lines(spark, source)
-    tagged = raw.withColumn("_reason", quarantine_reason())
-    clean = tagged.where(F.col("_reason").isNull()).select(*typed_line_columns())
-    bad = tagged.where(F.col("_reason").isNotNull()).select(F.col("_reason").alias("reason"), *raw.columns)
-    quarantined = write_table(bad, f"{target}/quarantine")
-    lines = write_table(clean, f"{target}/lines")
-    return lines, quarantined
+    reason = quarantine_reason()
+    tagged = raw.select(
+        F.when(reason.isNull(), F.lit("line")).otherwise(F.lit("quarantined")).alias("kind"),
+        F.when(reason.isNull(), F.struct(*typed_line_columns())).alias("line"),
+        F.when(reason.isNotNull(), F.struct(reason.alias("reason"), *raw.columns)).alias("quarantined"),
+    )
+    written = write_table(tagged, target, by=["kind"])
+    return written.where("kind = 'line'").select("line.*"), written.where("kind = 'quarantined'").select("quarantined.*")

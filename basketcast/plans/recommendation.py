@@ -32,7 +32,7 @@ from basketcast.operators.reorder import (
     top_per_customer,
     weighted_order_count,
 )
-from basketcast.session import keep_partitioned
+from basketcast.session import checkpoint_dir, keep_partitioned
 from basketcast.sources.readers import read_product_traits, read_receipt_lines, read_timing_classes, validate_product_traits
 from basketcast.sources.schemas import TRAIT_COLUMNS
 
@@ -156,7 +156,9 @@ class Recommender:
 
     @cached_property
     def universe(self) -> DataFrame:
-        return product_universe(self.revenue, self.settings.universe_size)
+        """The best-selling products, kept, as the ratings and the backtest both join them."""
+        checkpoint_dir(self.spark)
+        return product_universe(self.revenue, self.settings.universe_size).checkpoint()
 
     @cached_property
     def items(self) -> DataFrame:

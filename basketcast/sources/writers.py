@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path``, replacing what is there, and return the written table.
 
     CSV output has a header row; array columns are joined with ``", "`` since CSV has no
-    array type. Reading the table back both checks the write and gives later steps a
+    array type. Parquet output has a folder for each value of the columns ``by``. Reading the table back both checks the write and gives later steps a
     short lineage.
     """
     spark = df.sparkSession
@@ -27,8 +29,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
         keep_text = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         flat.write.mode("overwrite").options(**keep_text).csv(path)
         return spark.read.schema(flat.schema).options(**keep_text).csv(path)
-    df.write.mode("overwrite").parquet(path)
-    return read_table(spark, path)
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,9 @@
 Every job reads receipt-line files as a stream with the declared schema and keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left off. Sinks are
 exactly-once: the typed line table uses the file sink and its commit log; the aggregate
-jobs write each micro-batch's partial totals under a folder named by the batch id, so a
-batch that runs again after a failure replaces its own output instead of adding to it.
-The maintained tables read those partial totals and merge them; lines count in their
-own day however late they arrive, because no watermark drops them.
+jobs keep tables current by key (``KeyedTable``), where a batch that runs again after a
+failure changes nothing. Lines count in their own day however late they arrive, because
+no watermark drops them.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,13 @@ from basketcast import DEFAULT_AS_OF
 from basketcast.functions.columns import business_day, lenient_number
 from basketcast.operators import backtest as bt
 from basketcast.operators.cleaning import TOKEN
+from basketcast.operators.joins import bounded_broadcast
 from basketcast.plans.ingest import typed_line_columns
 from basketcast.plans.recommendation import Recommender, RecommenderSettings
 from basketcast.session import run_folder
 from basketcast.sources.readers import table_path
 from basketcast.sources.schemas import LINE_KEY, RECEIPT_LINES_SCHEMA
+from basketcast.streaming.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -62,16 +62,6 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """All batches written so far; none before the first."""
-    try:
-        return spark.read.schema(schema).parquet(f"{output}/batch=*")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------- typed line table
 
 
@@ -100,11 +90,14 @@ def receipt_stream_ingest(spark: SparkSession, folder: str, paths: StreamPaths |
 
 # ---------------------------------------------------------------- customer activity
 
-ACTIVITY_PARTS = "customer_id string, day date, n_lines bigint, revenue double"
+
+def _activity_days(output: str) -> KeyedTable:
+    columns = {"customer_id": "string", "day": "date", "n_lines": "bigint", "revenue": "double"}
+    return KeyedTable(output, columns, ["customer_id", "day"])
 
 
 def start_customer_activity(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Per-batch (customer, day) line counts and revenue of purchase lines."""
+    """Line counts and revenue of purchase lines, kept current per (customer, day)."""
     quantity = lenient_number("actqtysold")
     lines = stream.select(
         F.col(TOKEN).alias("customer_id"), business_day("business_date").alias("day"),
@@ -116,33 +109,14 @@ def start_customer_activity(stream: DataFrame, paths: StreamPaths, available_now
     writer = (
         parts.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_latest_state_writer(paths.output, ["customer_id", "day"]))
+        .foreachBatch(_activity_days(paths.output).write)
     )
     return _run(writer, available_now)
 
 
-def _latest_state_writer(output: str, key: list[str]):
-    """foreachBatch sink for a stateful aggregation in update mode.
-
-    Each batch holds the current totals of the keys it touched; they are written under
-    the batch id, and readers keep the row of the latest batch per key.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-
-    return write
-
-
-def _latest_per_key(spark: SparkSession, output: str, schema: str, key: list[str]) -> DataFrame:
-    rows = _read_batches(spark, output, schema + ", _batch bigint")
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*[c.split()[0] for c in schema.split(", ") if c.split()[0] not in key]), "_batch").alias("r"))
-    return latest.select(*key, "r.*")
-
-
 def customer_activity(spark: SparkSession, output: str) -> DataFrame:
     """The maintained activity table: first and last day, days, lines and revenue per customer."""
-    days = _latest_per_key(spark, output, ACTIVITY_PARTS, ["customer_id", "day"])
+    days = _activity_days(output).read(spark)
     return days.groupBy("customer_id").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -161,40 +135,46 @@ def stream_customer_activity(spark: SparkSession, folder: str, paths: StreamPath
 
 # ---------------------------------------------------------------- daily product sales
 
-DAILY_PARTS = "day date, product_code string, order_id bigint, gross_sales double, n_lines bigint"
+
+def _daily_sales(output: str) -> KeyedTable:
+    columns = {"day": "date", "product_code": "string", "gross_sales": "double", "n_lines": "bigint", "n_orders": "bigint"}
+    return KeyedTable(output, columns, ["day", "product_code"])
 
 
 def start_daily_product_sales(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Per (day, product, order) sales of distinct ordinary lines, kept current by key."""
-    lines = (
+    """Sales, lines and orders of distinct ordinary lines, kept current per (day, product).
+
+    A line is taken apart into two facts: the line itself, and that its order holds its product on its day. Each fact
+    counts once however often and however late it comes, so one set of seen facts serves both counts.
+    """
+    day, product = business_day("business_date"), F.col("child_product_code")
+    line = F.struct(
+        F.col("lineitem_sequence").alias("line_seq"), F.lit(None).cast("date").alias("on_day"), F.lit(None).cast("string").alias("of_product"),
+        F.col("actgrosssales").cast("double").alias("gross_sales"), F.lit(1).alias("lines"), F.lit(0).alias("orders"),
+    )
+    order = F.struct(
+        F.lit(None).cast("int").alias("line_seq"), day.alias("on_day"), product.alias("of_product"),
+        F.lit(None).cast("double").alias("gross_sales"), F.lit(0).alias("lines"), F.lit(1).alias("orders"),
+    )
+    facts = (
         stream.where(F.col("modification_product_code") == F.lit("N/A"))
-        .dropDuplicates(LINE_KEY)
-        .select(
-            business_day("business_date").alias("day"),
-            F.col("child_product_code").alias("product_code"),
-            F.col("dw_gc_header").alias("order_id"),
-            F.col("actgrosssales").alias("gross_sales"),
-        )
+        .select(day.alias("day"), product.alias("product_code"), F.col("dw_gc_header").alias("order_id"), F.inline(F.array(line, order)))
+        .dropDuplicates(["order_id", "line_seq", "on_day", "of_product", "orders"])
     )
-    parts = lines.groupBy("day", "product_code", "order_id").agg(
-        F.sum("gross_sales").alias("gross_sales"), F.count(F.lit(1)).alias("n_lines")
+    totals = facts.groupBy("day", "product_code").agg(
+        F.coalesce(F.sum("gross_sales"), F.lit(0.0)).alias("gross_sales"), F.sum("lines").alias("n_lines"), F.sum("orders").alias("n_orders")
     )
     writer = (
-        parts.writeStream.outputMode("update")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_latest_state_writer(paths.output, ["day", "product_code", "order_id"]))
+        .foreachBatch(_daily_sales(paths.output).write)
     )
     return _run(writer, available_now)
 
 
 def daily_product_sales(spark: SparkSession, output: str) -> DataFrame:
     """The maintained daily table: sales, lines and distinct orders per (day, product)."""
-    parts = _latest_per_key(spark, output, DAILY_PARTS, ["day", "product_code", "order_id"])
-    return parts.groupBy("day", "product_code").agg(
-        F.coalesce(F.sum("gross_sales"), F.lit(0.0)).alias("gross_sales"),
-        F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_orders"),
-    )
+    return _daily_sales(output).read(spark)
 
 
 def stream_daily_product_sales(spark: SparkSession, folder: str, paths: StreamPaths | None = None) -> DataFrame:
@@ -206,16 +186,19 @@ def stream_daily_product_sales(spark: SparkSession, folder: str, paths: StreamPa
 
 # ---------------------------------------------------------------- live backtest
 
-FUTURE_PARTS = "customer_id string, order_id bigint, product_code string, day date"
+
+def _future_products(output: str) -> KeyedTable:
+    columns = {"customer_id": "string", "order_id": "bigint", "product_code": "string", "day": "date"}
+    return KeyedTable(output, columns, ["customer_id", "order_id", "product_code"])
 
 
 def start_backtest_monitor(stream: DataFrame, universe: DataFrame, traits: DataFrame, paths: StreamPaths, as_of: date = DEFAULT_AS_OF, available_now: bool = True):
     """Future universe lines of the stream, kept as (customer, order, product, first day).
 
-    The universe and traits are small static tables joined by broadcast.
+    The universe and traits are static tables, joined by broadcast if they are small.
     """
-    codes = F.broadcast(traits.select(F.col("product_code").alias("child_product_code")).distinct())
-    uni = F.broadcast(universe.select(F.col("product_code").alias("child_product_code")))
+    codes = bounded_broadcast(traits.select(F.col("product_code").alias("child_product_code")).distinct())
+    uni = bounded_broadcast(universe.select(F.col("product_code").alias("child_product_code")))
     day = business_day("business_date")
     lines = (
         stream.where(F.col("modification_product_code") == F.lit("N/A"))
@@ -230,14 +213,14 @@ def start_backtest_monitor(stream: DataFrame, universe: DataFrame, traits: DataF
     writer = (
         parts.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_latest_state_writer(paths.output, ["customer_id", "order_id", "product_code"]))
+        .foreachBatch(_future_products(paths.output).write)
     )
     return _run(writer, available_now)
 
 
 def monitored_backtest(spark: SparkSession, ranked: DataFrame, output: str) -> DataFrame:
     """Hit-rate table of ``ranked`` against the future lines seen so far."""
-    seen = _latest_per_key(spark, output, FUTURE_PARTS, ["customer_id", "order_id", "product_code"])
+    seen = _future_products(output).read(spark)
     return bt.backtest(ranked, seen)
 
 

@@ -119,3 +119,26 @@ def test_scored_classes_round_trip_through_text(spark, data_root):
     back = {(r["customer_id"], r["predicted_class"]) for r in jobs.scored_classes_export(spark, folder).collect()}
     scored = {(r["customer_id"], r["predicted_class"]) for r in jobs.predict_timing_class(spark, folder).collect()}
     assert back and back == scored
+
+
+def test_kmeans_over_many_blocks_equals_plain_steps(spark):
+    import random
+
+    from basketcast.operators.kmeans import fit_kmeans_1d
+
+    draw = random.Random(5)
+    rows = [(draw.choice([draw.gauss(0, 1), draw.gauss(30, 9), 500.0]), float(draw.randrange(40))) for _ in range(3000)] + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small inputs end up in one block
+    try:
+        fitted = fit_kmeans_1d(df, ["a", "b"], 3)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    for i, measure in enumerate(["a", "b"]):
+        groups = {}
+        for value in (r[i] for r in rows if r[i] is not None):
+            nearest = min(range(3), key=lambda c: (abs(value - fitted[measure][c]), c))
+            groups.setdefault(nearest, []).append(value)
+        means = [sum(groups[c]) / len(groups[c]) for c in range(3)]
+        assert means == pytest.approx(fitted[measure], rel=1e-9)

@@ -68,6 +68,13 @@ def test_ingest_quarantines_bad_rows(spark, scratch):
     assert sorted(r["line_seq"] for r in clean.collect()) == [1, 1, 4]
     assert {r["reason"] for r in bad.collect()} == {"missing customer token", "quantity is not a number"}
     assert clean.select(F.min("day")).first()[0] == dt.date(2022, 1, 1)
+    assert bad.columns[1:] == clean.sparkSession.read.parquet(f"{folder}/receipt_lines.parquet").columns
+
+
+def test_ingest_of_an_empty_table(spark, scratch):
+    folder = write_folder(scratch, receipt_lines=receipt_lines(spark, []))
+    clean, bad = ingest_receipt_lines(spark, f"{folder}/receipt_lines.parquet", f"{scratch}/out")
+    assert (clean.count(), bad.count()) == (0, 0)
 
 
 def test_history_discount_and_its_sign_flip(spark):

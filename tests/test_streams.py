@@ -1,9 +1,10 @@
 """Streams survive a restart: results after two runs over growing input equal the batch rule."""
 
 import datetime as dt
-
+import os
 
 from basketcast.streaming import receipts as st
+from basketcast.streaming.keyed import KeyedTable
 from tables import receipt_lines
 
 
@@ -76,3 +77,28 @@ def test_stream_monitor_equals_batch_backtest(spark, data_root):
     live = {r["metric"]: (r["value"], r["accuracy"]) for r in stream_jobs.stream_backtest_monitor(spark, folder).collect()}
     batch = {r["metric"]: (r["value"], r["accuracy"]) for r in jobs.reorder_backtest(spark, folder).collect()}
     assert live == batch
+
+
+def test_keyed_table_keeps_the_newest_row_and_its_size(spark, scratch):
+    table = KeyedTable(f"{scratch}/totals", {"name": "string", "total": "bigint"}, ["name"], merge_every=3)
+    assert table.read(spark).count() == 0
+    want = {}
+    for number in range(11):
+        changed = {f"k{number % 4}": number, None: 10 * number} | ({"once": 7} if number == 1 else {})
+        want |= changed
+        batch = spark.createDataFrame(list(changed.items()), "name string, total bigint")
+        table.write(batch, number)
+        if number in (3, 7):  # the batch failed after its write and runs again
+            table.write(batch, number)
+        assert {r["name"]: r["total"] for r in table.read(spark).collect()} == want
+    assert sorted(os.listdir(f"{scratch}/totals")) == ["batch-1", "batch-2", "whole-0", "whole-1"]
+
+
+def test_daily_sales_count_an_order_once_over_many_batches(spark, scratch):
+    source, paths = f"{scratch}/source", st.StreamPaths(f"{scratch}/checkpoint", f"{scratch}/output")
+    day = dt.date(2022, 10, 5)
+    for i in range(4):  # lines of one order, each in a file and batch of its own, and a new order in each
+        _lines(spark, [("u1", 1, i, day, "P1", "1", "N/A"), ("u1", 10 + i, 1, day, "P1", "1", "N/A")]).coalesce(1).write.parquet(f"{source}/part={i}")
+        st.start_daily_product_sales(st.receipt_stream(spark, f"{source}/part=*", "*.parquet", files_per_batch=1), paths)
+    (row,) = st.daily_product_sales(spark, paths.output).collect()
+    assert (row["n_lines"], row["n_orders"], row["gross_sales"]) == (8, 5, 12.0)
