@@ -50,15 +50,19 @@ def recommendation_baskets(ranked: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def evaluation_pairs(universe_lines: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Customers with both a next order and a basket, with the order's items and the basket.
+def next_order_items(universe_lines: DataFrame) -> DataFrame:
+    """Each customer's next order with its day and sorted universe products.
 
     Each order carries its items into the choice of the first one, so they aren't looked up again.
     """
     orders = universe_lines.groupBy("customer_id", "order_id").agg(F.min("day").alias("day"), F.sort_array(F.collect_set("product_code")).alias("items"))
-    first = orders.groupBy("customer_id").agg(F.min(F.struct("day", "order_id", "items")).alias("first"))
-    return first.join(baskets, "customer_id").select(
-        "customer_id", F.col("first.order_id").alias("order_id"), F.col("first.items").alias("ordered"), F.col("basket").alias("recommended")
+    return orders.groupBy("customer_id").agg(F.min(F.struct("day", "order_id", "items")).alias("first")).select("customer_id", "first.*")
+
+
+def evaluation_pairs(universe_lines: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Customers with both a next order and a basket, with the order's items and the basket."""
+    return next_order_items(universe_lines).join(baskets, "customer_id").select(
+        "customer_id", "order_id", F.col("items").alias("ordered"), F.col("basket").alias("recommended")
     )
 
 
@@ -114,3 +118,19 @@ def lift_over_fixed_basket(pairs: DataFrame, basket: list[str], size: int = 10)
         for n in sizes
     ]
     return totals.select(F.inline(F.array(*rows))).withColumn("lift", F.try_divide(F.col("personal_hits").cast("double"), F.col("best_seller_hits").cast("double")))
+
+
+def calibration(scored: DataFrame, next_orders: DataFrame, bands: int = 10) -> DataFrame:
+    """Scored products by kind and band of the score, with the share that the customer's next order holds.
+
+    Bands are equally wide from 0 to 1 and hold their lower end; the last one also holds 1. Customers without a next
+    order take no part, and bands without products have no row.
+    """
+    score = F.round("score", 9)  # as decimals, so that 0.3 is exactly where a band starts
+    band = F.least(F.floor(score.cast("decimal(10,9)") * bands), F.lit(bands - 1)).cast("int")
+    return (
+        scored.join(next_orders.select("customer_id", "items"), "customer_id")
+        .groupBy("is_actual", band.alias("band"))
+        .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(score).alias("mean_score"), F.count_if(F.array_contains("items", F.col("product_code"))).alias("n_ordered"))
+        .withColumn("ordered_share", F.col("n_ordered") / F.col("n_pairs"))
+    )

@@ -607,6 +607,25 @@ def live_campaign_list(spark: SparkSession, folder: str, as_of: date = LIVE_DATE
     return _publish(spark, folder, "live_campaign_list", scored.join(usual, "customer_id", "left").join(new, "customer_id", "left"))
 
 
+def winback_list(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Customers who have stayed away longer than ever before, with their revenue and usual product.
+
+    Lists those with at least four purchase days; lines after ``as_of`` are ignored.
+    """
+    t = tm.TimingFeatures(spark, _lines(folder), as_of, until=as_of)
+    silent = F.datediff(F.lit(as_of), F.col("last_purchase"))
+    away = (
+        t.lags.groupBy("customer_id")
+        .agg(F.max("day").alias("last_purchase"), F.max("day_diff").alias("longest_gap"), F.count(F.lit(1)).alias("n_days"))
+        .where((F.col("n_days") >= 4) & (silent > F.col("longest_gap")))
+        .select("customer_id", "last_purchase", silent.alias("days_silent"), "longest_gap")
+    )
+    usual = _recommender(spark, folder, as_of=as_of).reorder_ranking(1).select("customer_id", F.col("product_code").alias("usual_product"))
+    revenue = t.rfm.select("customer_id", "revenue")
+    found = away.join(revenue, "customer_id").join(usual, "customer_id", "left")
+    return _publish(spark, folder, "winback_list", found.select("customer_id", "last_purchase", "days_silent", "longest_gap", "revenue", "usual_product"))
+
+
 # ============================================================== scored-customer file
 
 

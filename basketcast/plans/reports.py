@@ -7,24 +7,38 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast import DEFAULT_AS_OF
+from basketcast.functions.columns import business_day
 from basketcast.operators import backtest as bt
-from basketcast.operators.cleaning import filter_modifications, purchase_lines
+from basketcast.operators.cleaning import TOKEN, dedupe_lines, filter_modifications, purchase_lines
 from basketcast.plans import timing as tm
-from basketcast.plans.jobs import CONTENT_RATIOS
+from basketcast.plans.jobs import CONTENT_RATIOS, SOONEST_CLASS
 from basketcast.plans.recommendation import Recommender
-from basketcast.sources.readers import read_receipt_lines, table_path
+from basketcast.sources.readers import read_product_traits, read_receipt_lines, table_path
+from basketcast.sources.schemas import LINE_KEY
 
 EARLIER_CUTOFF = date(2022, 6, 30)
+TREE_DEPTHS = (3, 5, 7)
+#: Price bands of the product traits: lowest price, and the price at which the next band starts.
+PRICE_BANDS = {
+    "price_lt_2": (None, 2), "price_2_4": (2, 4), "price_4_6": (4, 6), "price_6_8": (6, 8), "price_8_10": (8, 10), "price_ge_10": (10, None),
+}
 
 
 def _recommender(spark: SparkSession, folder: str) -> Recommender:
     return Recommender(spark, table_path(folder, "receipt_lines"), table_path(folder, "product_traits"))
 
 
+def earlier_timing_model(spark: SparkSession, lines: str) -> PipelineModel:
+    """The timing classifier trained at an earlier cutoff, from no line after the as-of date; it isn't saved."""
+    earlier = tm.split_train_test(tm.TimingFeatures(spark, lines, EARLIER_CUTOFF, until=DEFAULT_AS_OF).feature_matrix())
+    return tm.train_timing_model(earlier.where(F.col("split") == "train"))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Customers of each first-purchase month who buy again in the months after.
 
@@ -116,6 +130,164 @@ def timing_out_of_time_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     Training sees no line after the as-of date. The model is not saved, so the one that scoring jobs use stays.
     """
     lines = table_path(folder, "receipt_lines")
-    earlier = tm.split_train_test(tm.TimingFeatures(spark, lines, EARLIER_CUTOFF, until=DEFAULT_AS_OF).feature_matrix())
-    model = tm.train_timing_model(earlier.where(F.col("split") == "train"))
-    return tm.accuracy_by_class(tm.predict_timing(model, tm.TimingFeatures(spark, lines, DEFAULT_AS_OF).feature_matrix()))
+    return tm.accuracy_by_class(tm.predict_timing(earlier_timing_model(spark, lines), tm.TimingFeatures(spark, lines, DEFAULT_AS_OF).feature_matrix()))
+
+
+def modification_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Which changes guests ask for on which product, and the share of the product's lines changed that way.
+
+    A modification names the line that it changes by its sequence number in the order; one that names no ordinary line
+    changes nothing. Changes meet their line in one aggregate, in which repeated rows and repeated changes count once.
+    """
+    raw = read_receipt_lines(
+        spark,
+        table_path(folder, "receipt_lines"),
+        required=[*LINE_KEY, "lineitem_seq_parent", "child_product_code", "modification_product_code", "modification_description"],
+    )
+    code, ordinary = F.col("modification_product_code"), F.col("modification_product_code") == "N/A"
+    changed_line = F.when(ordinary, F.col("lineitem_sequence")).otherwise(F.col("lineitem_seq_parent"))
+    lines = (
+        raw.where(code.isNotNull())
+        .select("dw_gc_header", changed_line.alias("line"), F.when(ordinary, F.col("child_product_code")).alias("product_code"), F.when(~ordinary, code).alias("code"))
+        .where(F.col("line").isNotNull())
+        .groupBy("dw_gc_header", "line")
+        .agg(F.max("product_code").alias("product_code"), F.collect_set("code").alias("codes"))
+        .where(F.col("product_code").isNotNull())
+    )
+    # a line counts once for each of its changes, and once without a code for the product's total
+    every = F.concat("codes", F.array(F.lit(None).cast("string")))
+    counts = lines.select("product_code", F.explode(every).alias("modification_code")).groupBy("product_code", "modification_code").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.where(F.col("modification_code").isNull()).select("product_code", F.col("n").alias("n_lines"))
+    texts = dedupe_lines(raw.where(~ordinary & F.col("modification_description").isNotNull()).select(*LINE_KEY, code, "modification_description"))
+    usual_text = (
+        texts.groupBy(code.alias("modification_code"), "modification_description")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("modification_code")
+        .agg(F.min(F.struct((-F.col("n")).alias("order"), F.col("modification_description").alias("text")))["text"].alias("description"))
+    )
+    return (
+        counts.where(F.col("modification_code").isNotNull())
+        .join(totals, "product_code")
+        .join(usual_text, "modification_code", "left")
+        .select("product_code", "modification_code", "description", F.col("n").alias("n_changed"), "n_lines", (F.col("n") / F.col("n_lines")).alias("share"))
+    )
+
+
+def price_band_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each product's prices on receipts lie in the price band of its traits, and the band that holds most of them.
+
+    Lists every product with traits, sold or not; of bands that hold equally many prices, the lowest is named.
+    """
+    raw = read_receipt_lines(spark, table_path(folder, "receipt_lines"), required=[*LINE_KEY, "child_product_code", "modification_product_code", "actprodprice"])
+    price = F.col("actprodprice")
+    prices = dedupe_lines(filter_modifications(raw).where(price.isNotNull()).select(*LINE_KEY, "child_product_code", price))
+
+    def within(low, high):
+        return (F.lit(True) if low is None else price >= low) & (F.lit(True) if high is None else price < high)
+
+    per_band = prices.groupBy("child_product_code").agg(
+        F.count(F.lit(1)).alias("n_prices"), F.array(*[F.count_if(within(*limits)) for limits in PRICE_BANDS.values()]).alias("n_by_band")
+    )
+    flagged = F.array(*[(F.col(band) == 1).cast("long") for band in PRICE_BANDS])
+    in_band = F.aggregate(F.zip_with("n_by_band", flagged, lambda n, flag: n * flag), F.lit(0).cast("long"), lambda total, n: total + n)
+    fullest = F.array_position("n_by_band", F.array_max("n_by_band")).cast("int")
+    n_prices, n_in_band = (F.coalesce(n, F.lit(0).cast("long")) for n in (F.col("n_prices"), in_band))
+    return (
+        read_product_traits(spark, table_path(folder, "product_traits"))
+        .join(per_band, "child_product_code", "left")
+        .select(
+            F.col("child_product_code").alias("product_code"),
+            n_prices.alias("n_prices"),
+            n_in_band.alias("n_in_band"),
+            F.try_divide(n_in_band.cast("double"), n_prices.cast("double")).alias("share_in_band"),
+            F.when(F.col("n_prices") > 0, F.get(F.array(*map(F.lit, PRICE_BANDS)), fullest - 1)).alias("usual_band"),
+        )
+    )
+
+
+def promotion_return_rate(spark: SparkSession, folder: str, within_days: int = 20) -> DataFrame:
+    """Do customers order again within some days more often after an order with a promotion than after their other orders?
+
+    Compares each customer with themselves: only those with orders of both kinds take part, all with equal weight. Orders
+    too close to the end of the data to be followed in time aren't judged. Orders are added up by customer and day
+    first, so a customer's window holds days, however many orders there are.
+    """
+    raw = read_receipt_lines(spark, table_path(folder, "receipt_lines"), required=[TOKEN, "dw_gc_header", "business_date", "actpromosales"])
+    day, promoted = F.col("day"), F.col("promoted")
+    orders = (
+        raw.where(F.col(TOKEN).isNotNull())
+        .groupBy(TOKEN, "dw_gc_header")
+        .agg(F.min(business_day("business_date")).alias("day"), F.coalesce(F.max(F.col("actpromosales") > 0), F.lit(False)).alias("promoted"))
+    )
+    days = orders.groupBy(TOKEN, "day").agg(F.count_if(promoted).alias("n_1"), F.count_if(~promoted).alias("n_0"))
+    next_day = F.lead("day").over(Window.partitionBy(TOKEN).orderBy("day"))
+    followed = F.coalesce(F.datediff(next_day, day) <= within_days, F.lit(False))
+    last_judged = F.date_sub(raw.select(F.max(business_day("business_date"))).scalar(), within_days)
+    customers = (
+        days.withColumn("followed", followed)
+        .where(day <= last_judged)
+        .groupBy(TOKEN)
+        .agg(*[F.sum(n).alias(n) for n in ("n_1", "n_0")], *[F.sum(F.when(F.col("followed"), F.col(f"n_{k}")).otherwise(0)).alias(f"followed_{k}") for k in (1, 0)])
+        .where((F.col("n_1") > 0) & (F.col("n_0") > 0))
+    )
+    none = F.lit(0).cast("long")
+    totals = customers.agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        *[F.coalesce(F.sum(f"{name}_{k}"), none).alias(f"{name}_{k}") for k in (1, 0) for name in ("n", "followed")],
+        *[F.avg(F.col(f"followed_{k}") / F.col(f"n_{k}")).alias(f"rate_{k}") for k in (1, 0)],
+    )
+    rows = [
+        F.struct(
+            F.lit(k).alias("promoted"), F.col("n_customers").alias("n_customers"), F.col(f"n_{k}").alias("n_orders"),
+            F.col(f"followed_{k}").alias("n_followed"), F.col(f"rate_{k}").alias("return_rate"),
+        )
+        for k in (1, 0)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Are recommendation scores honest: of the products scored about 0.3, are about 30 % in the customer's next order?
+
+    Takes every scored product of the customers who ordered again, in ten bands of the score. Rates of products that the
+    customer knows (``is_actual`` 1) and estimates for new ones stay apart.
+    """
+    r = _recommender(spark, folder)
+    return bt.calibration(r.union_actual_predicted(), bt.next_order_items(r.future_universe_lines))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, within_days: int = 20) -> DataFrame:
+    """How many of the customers expected to order soon will order each product, and how many then did.
+
+    The timing classifier, trained at an earlier cutoff, chooses the customers; the sum of their scores for a product is
+    its expected number of buyers. Lines after the as-of date count only as what they then did.
+    """
+    lines = table_path(folder, "receipt_lines")
+    features = tm.TimingFeatures(spark, lines, DEFAULT_AS_OF, until=DEFAULT_AS_OF).feature_matrix(with_label=False)
+    expected_soon = tm.predict_timing(earlier_timing_model(spark, lines), features).where(F.col("predicted_class") == SOONEST_CLASS)
+    r = _recommender(spark, folder)
+    soon = expected_soon.join(r.candidate_customers, "customer_id", "left_semi").select("customer_id").checkpoint()
+    last_day = F.date_add(F.lit(DEFAULT_AS_OF), within_days)
+    ordered = bt.next_order_items(r.future_universe_lines).where(F.col("day") <= last_day).join(soon, "customer_id", "left_semi")
+    expected = r.union_actual_predicted(customers=soon).groupBy("product_code").agg(F.sum("score").alias("expected"))
+    actual = ordered.select(F.explode("items").alias("product_code")).groupBy("product_code").agg(F.count(F.lit(1)).alias("actual"))
+    return (
+        r.universe.select("product_code")
+        .join(expected, "product_code", "left")
+        .join(actual, "product_code", "left")
+        .select(
+            "product_code",
+            F.lit(soon.count()).cast("long").alias("n_soon"),
+            F.coalesce("expected", F.lit(0.0)).alias("expected_customers"),
+            F.coalesce("actual", F.lit(0).cast("long")).alias("actual_customers"),
+        )
+    )
+
+
+def timing_model_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare tree depths of the timing classifier by cross-validation on the training customers, and mark the best.
+
+    Test customers take no part, and the model that scoring jobs use stays as it is.
+    """
+    rows = tm.split_train_test(tm.TimingFeatures(spark, table_path(folder, "receipt_lines"), DEFAULT_AS_OF).feature_matrix())
+    return tm.compare_depths(rows.where(F.col("split") == "train").drop("split"), TREE_DEPTHS)

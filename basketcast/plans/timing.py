@@ -7,9 +7,12 @@ it; scoring rebuilds the same features at an as-of date and applies the saved mo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
@@ -160,6 +163,34 @@ def predict_timing(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*keep, F.col("prediction").cast("int").alias("predicted_class"))
 
 
+def compare_depths(rows: DataFrame, depths: Sequence[int], folds: int = 5, seed: int = 44) -> DataFrame:
+    """Cross-validate the classifier at each tree depth: per depth and fold, customers and how many are predicted right.
+
+    A customer's fold depends on the seed and its key alone. ``chosen`` marks the depth with most customers right over all
+    folds, the smallest of equals. Only these counts reach the driver; the feature rows are written once for all fits.
+    """
+    spark = rows.sparkSession
+    # the word keeps folds independent of the hash that splits off the test customers
+    fold = F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), F.col("customer_id")), F.lit(folds)).cast("int")
+    kept = keep_partitioned(rows.withColumn("fold", fold), "customer_id")
+    sizes = {r["fold"]: r["count"] for r in kept.groupBy("fold").count().collect()}
+
+    def n_correct(depth: int, k: int) -> int:
+        if not sizes.get(k) or sizes[k] == sum(sizes.values()):  # nobody to predict, or nobody to learn from
+            return 0
+        model = train_timing_model(kept.where(F.col("fold") != k), depth, seed=seed)
+        return predict_timing(model, kept.where(F.col("fold") == k)).where(F.col("predicted_class") == F.col("label")).count()
+
+    runs = [(depth, k) for depth in depths for k in range(folds)]
+    with ThreadPool(folds) as pool:  # a fit is a chain of short jobs, so several share the cluster
+        right = dict(zip(runs, pool.map(inheritable_thread_target(spark)(lambda run: n_correct(*run)), runs)))
+    best = max(sorted(depths), key=lambda depth: sum(right[depth, k] for k in range(folds)))
+    found = [(depth, k, sizes.get(k, 0), right[depth, k], int(depth == best)) for depth, k in runs]
+    return spark.createDataFrame(found, "max_depth int, fold int, n_customers long, n_correct long, chosen int").select(
+        "max_depth", "fold", "n_customers", "n_correct", F.try_divide(F.col("n_correct").cast("double"), F.col("n_customers").cast("double")).alias("accuracy"), "chosen"
+    )
+
+
 def accuracy_by_split(predicted: DataFrame) -> DataFrame:
     """Customers and share of correct predictions per split."""
     return predicted.groupBy("split").agg(

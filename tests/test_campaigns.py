@@ -56,6 +56,24 @@ def test_changed_lines_retrain_the_model(spark, data_root, scratch):
     assert store.current_version()[0] == 2
 
 
+def test_winback_list(spark, scratch):
+    def orders(token, first, days, product="P1"):
+        return [(token, 10 * first + i, day, [product]) for i, day in enumerate(days)]
+
+    tens = [dt.date(2022, 1, 1) + dt.timedelta(10 * i) for i in range(4)]
+    as_long_as_ever = [dt.date(2022, 9, 20) - dt.timedelta(10 * i) for i in range(4)]
+    received = lines(
+        spark,
+        orders("gone", 1, tens) + orders("gone, no traits", 2, tens, "P2") + orders("equal gap", 3, as_long_as_ever) + orders("too few days", 4, tens[:3])
+        + orders("gone", 5, [dt.date(2022, 10, 5)], "P3"),  # after the date of the list
+    )
+    repeated = received.unionByName(received.where("dw_gc_header = 10"))
+    folder = write_folder(scratch, receipt_lines=repeated, product_traits=product_traits(spark, {"P1": trait_vector(food=1), "P3": trait_vector(food=1)}))
+    found = sorted(tuple(r) for r in jobs.winback_list(spark, folder).collect())
+    assert found == [("gone", tens[-1], 242, 10, 5.0, "P1"), ("gone, no traits", tens[-1], 242, 10, 4.0, None)]
+    assert sorted(tuple(r) for r in jobs.result_store(spark, folder, "winback_list").read("winback_list").collect()) == found
+
+
 @pytest.fixture()
 def demand_tables(spark, scratch):
     early, late = dt.date(2022, 9, 1), dt.date(2022, 10, 5)
