@@ -165,6 +165,30 @@ def _likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return mark_likely(texts, "id", wanted, "holder").filter("likely").drop("likely")
 
 
+def _blocks(placed: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The block (``root``) of each set that shares a region with another, from rows (shingle, node, n) of sets in regions.
+
+    Only sets of similar sizes can link: a region is cut where the next larger set is too large.
+    """
+    in_region = W.partitionBy("shingle").orderBy("n", "node")
+    begins = F.coalesce(100 * F.lag("n").over(in_region) < percent * F.col("n"), F.lit(True))
+    hub = F.last("begin", ignorenulls=True).over(in_region.rowsBetween(W.unboundedPreceding, W.currentRow))
+    near = placed.withColumn("begin", F.when(begins, F.col("node"))).select("node", hub.alias("hub")).filter("node <> hub")
+    return components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")), folder)
+
+
+def exact_blocks(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Blocks of sets given as rows (shingle, node, n), with regions drawn by exact counts of these sets' shingles.
+
+    A set then goes to the regions of its rarest shingles, which only its near duplicates share as a rule, so passages
+    that unlike texts have in common no longer chain them into one block. A row may be repeated.
+    """
+    counted = sets.withColumn("sets", F.count("*").over(W.partitionBy("shingle")).cast("int"))
+    place = F.dense_rank().over(W.partitionBy("node").orderBy("sets", "shingle"))
+    first = counted.withColumn("place", place).filter(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)
+    return _blocks(first.select("shingle", "node", "n"), percent, folder)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of each document, linking two where 100 |A and B| >= ``percent`` |A or B| for their shingle sets.
 
@@ -174,7 +198,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     Equal sets are one set from the start. Counts of frequent shingles only set the order of regions, not the
     result, so they may be rough: those repeated within an Arrow batch are counted, and the ``FREQUENT`` most
     frequent are kept. A block whose sets have over ``CELL_SHINGLES`` shingles first loses the sets that have no links,
-    by exact counts; if it is still as large, it is joined part by part, each pair of parts in a task. Sets and shingles are known by 64-bit hashes.
+    by exact counts; what is left is divided by exact counts as well, and a block that is still as large is joined part by
+    part, each pair of parts in a task. Sets and shingles are known by 64-bit hashes.
 
     Returns the id column, ``n_shingles`` and ``component_id`` (the smallest id in the group), a row for each input row.
     Of repeated ids each row has its own set; an empty table gives no rows. Only the two named columns are read.
@@ -217,13 +242,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
             owner = owner[once]
             yield pa.RecordBatch.from_arrays([pa.array(shingles[once].view(np.int64)), pa.array(nodes[owner]), pa.array(np.diff(bounds)[owner])], ["shingle", "node", "n"])
 
-    # only sets of similar sizes can link: a region is cut where the next larger set is too large
-    in_region = W.partitionBy("shingle").orderBy("n", "node")
-    begins = F.coalesce(100 * F.lag("n").over(in_region) < percent * F.col("n"), F.lit(True))
-    placed = texts.select("text").mapInArrow(regions, "shingle long, node long, n long").withColumn("begin", F.when(begins, F.col("node")))
-    hub = F.last("begin", ignorenulls=True).over(in_region.rowsBetween(W.unboundedPreceding, W.currentRow))
-    near = placed.select("node", hub.alias("hub")).filter("node <> hub")
-    blocks = components(near.select(F.col("node").alias("a"), F.col("hub").alias("b")), f"{folder}/blocks")
+    placed = texts.select("text").mapInArrow(regions, "shingle long, node long, n long")
+    blocks = _blocks(placed, percent, f"{folder}/blocks")
 
     holders = known.filter("n > 0").groupBy("node").agg(F.min("id").alias("holder"), F.first("n").alias("n"))
     members = kept(blocks.join(holders, "node"), "members")
@@ -231,20 +251,32 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     def too_large() -> DataFrame:
         return members.groupBy("root").agg(F.sum("n").alias("total")).filter(F.col("total") > CELL_SHINGLES)
 
-    def own_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, flat, bounds in parts(batches):
-            node, n = part.column(0).to_numpy(), np.diff(bounds)
-            right = np.repeat(_digests(flat, bounds) == node, n) & (flat % np.uint64(3) == 0)
-            yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)[right]), pa.array(np.repeat(node, n)[right])], ["shingle", "node"])
+    def shingles_of(wanted: DataFrame, one_in: int) -> DataFrame:
+        """One in so many of all shingles of the wanted sets, as (shingle, node, n)."""
+
+        def take(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, flat, bounds in parts(batches):
+                node, n = part.column(0).to_numpy(), np.diff(bounds)
+                right = np.repeat(_digests(flat, bounds) == node, n) & (flat % np.uint64(one_in) == 0)
+                columns = [flat.view(np.int64), np.repeat(node, n), np.repeat(n, n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c[right]) for c in columns], ["shingle", "node", "n"])
+
+        held = _likely_among(texts, wanted).join(wanted, F.col("id").eqNullSafe(F.col("holder"))).select("node", "text")
+        return held.mapInArrow(take, "shingle long, node long, n long")
 
     # two linked sets share ceil(t n) shingles at least, so a set with more than n - ceil(t n) that no other holds has no links;
     # most sets without links have nearly all shingles to themselves, so a third of the shingles proves it
     crowded = kept(members.join(too_large(), "root").select("node", "holder"), "crowded")
-    held = _likely_among(texts, crowded).join(crowded, F.col("id").eqNullSafe(F.col("holder"))).select("node", "text").mapInArrow(own_shingles, "shingle long, node long")
-    owners = held.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).filter("node = other")
+    owners = shingles_of(crowded, 3).groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).filter("node = other")
     apart = owners.groupBy("node").agg(F.count("*").alias("own")).join(members, "node").filter(F.col("own") > F.col("n") - F.ceil(percent * F.col("n") / 100))
     members = kept(members.join(kept(apart.select("node"), "apart"), "node", "left_anti"), "linkable")
 
+    # what is left of a large block falls into small ones by exact counts; sets outside these have no links
+    crowded = kept(members.join(too_large(), "root").select("node", "n", "holder"), "still-crowded")
+    if not crowded.isEmpty():
+        divided = exact_blocks(shingles_of(crowded.select("node", "holder"), 1), percent, f"{folder}/exact-blocks").join(crowded, "node")
+        members = kept(members.join(crowded.select("node"), "node", "left_anti").unionByName(divided), "divided")
+
     split = kept(too_large().select("root", F.ceil(F.col("total") / CELL_SHINGLES).cast("int").alias("parts")), "split")
     total = members.agg(F.sum("n")).first()[0] or 0
     small = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(1 + 4 * total // CELL_SHINGLES)).alias("cell"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))

@@ -49,6 +49,17 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, cell):
     assert sorted(map(tuple, found)) == brute_force(texts)
 
 
+def test_common_passages_do_not_chain_blocks(spark, scratch):
+    rows = []
+    for pair in range(40):  # two near copies each; a tenth of their shingles also occurs in the next pair
+        own = [1000 * pair + i for i in range(80)] + [-pair * 10 - i for i in range(20)]
+        for copy in range(2):
+            rows += [(s, 2 * pair + copy, 101) for s in [*own, 1000 * pair + 900 + copy]]
+    sets = spark.createDataFrame(rows + rows[:150], "shingle long, node long, n long")
+    found = jaccard.exact_blocks(sets, 80, f"{scratch}/blocks").collect()
+    assert sorted(map(tuple, found)) == [(i, i - i % 2) for i in range(80)]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, "other"), (0, None), (None, "a b c")], "doc_id long, text string")
     found = sorted(map(tuple, jaccard.near_duplicates(docs).collect()), key=str)
