@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
+from math import ceil
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -24,8 +25,9 @@ from basketcast.functions.columns import SEGMENTS, business_day, timing_text, va
 from basketcast.operators import timing_features as tf
 from basketcast.operators.cleaning import purchase_lines
 from basketcast.operators.kmeans import fit_kmeans_1d, label_1d
-from basketcast.session import keep_partitioned
+from basketcast.session import keep_partitioned, run_folder
 from basketcast.sources.readers import read_receipt_lines
+from basketcast.sources.writers import write_table
 
 #: Columns the timing job needs from the receipt lines.
 TIMING_INPUT_COLUMNS = [
@@ -39,6 +41,9 @@ FEATURES = [
     "segment_high", "segment_low", "segment_mid",
 ]
 
+#: Training rows of one task: more tasks aren't worth it below the first number, and a task has no more than the second.
+LEAST_ROWS_A_TASK, MOST_ROWS_A_TASK = 5_000, 500_000
+
 SEGMENT_INDICATORS = [("segment_high", SEGMENTS[2]), ("segment_low", SEGMENTS[0]), ("segment_mid", SEGMENTS[1])]
 
 
@@ -151,10 +156,23 @@ def timing_pipeline(max_depth: int = 5, rounds: int = 10, seed: int = 44) -> Pip
     return Pipeline(stages=[assembler, ovr])
 
 
+def training_table(train_rows: DataFrame) -> DataFrame:
+    """The columns that the classifier learns from, written once and read in few partitions.
+
+    A fit runs hundreds of short jobs over these rows, and each task of each job reports to the driver. So there are no more
+    tasks than cores until a task has ``MOST_ROWS_A_TASK`` rows, however many shuffle partitions the features came from.
+    """
+    spark = train_rows.sparkSession
+    label = F.col("label").cast("double").alias("label_value")
+    kept = write_table(train_rows.select(*FEATURES, label), f"{run_folder(spark, 'timing-training')}/rows")
+    n = kept.count()
+    tasks = max(min(spark.sparkContext.defaultParallelism, ceil(n / LEAST_ROWS_A_TASK)), ceil(n / MOST_ROWS_A_TASK), 1)
+    return kept.coalesce(tasks)
+
+
 def train_timing_model(train_rows: DataFrame, max_depth: int = 5, rounds: int = 10, seed: int = 44) -> PipelineModel:
     """Fit the classifier on labelled feature rows."""
-    data = train_rows.withColumn("label_value", F.col("label").cast("double"))
-    return timing_pipeline(max_depth, rounds, seed).fit(data)
+    return timing_pipeline(max_depth, rounds, seed).fit(training_table(train_rows))
 
 
 def predict_timing(model: PipelineModel, rows: DataFrame) -> DataFrame:
