@@ -2,6 +2,7 @@
 
 import pytest
 
+from basketcast.operators.cleaning import sales_lines
 from basketcast.plans import jobs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -36,3 +37,11 @@ def test_per_customer_features_need_no_shuffle(spark, folder):
     t = jobs._timing(spark, folder)
     for df in (t.lags, t.bounds):
         assert "Exchange" not in executed(df)
+
+
+def test_lines_are_dealt_once_for_copies_and_orders(spark, folder):
+    r = jobs._recommender(spark, folder)
+    orders = sales_lines(r.raw, r.traits, jobs.AS_OF, partitions=4).groupBy("customer_id", "order_id").count()
+    plan = orders._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and ("dw_gc_header" in line or "order_id" in line)]
+    assert len(shuffles) == 1
