@@ -25,3 +25,10 @@ def test_full_ranking_equals_one_window_over_all_rows(recommender):
 def test_full_ranking_sorts_no_customer_and_product_rows(recommender):
     plan = recommender.recommendations()._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Union" not in plan
+
+
+def test_new_items_keep_every_unseen_product(recommender):
+    new = recommender.with_settings(new_only=True)
+    new.__dict__["cocluster"] = recommender.cocluster
+    every = recommender.union_actual_predicted().where("is_actual = 0")
+    assert rows(new.recommendations()) == rows(top_per_customer(every, "score", None))
