@@ -253,7 +253,7 @@ def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     customer knows (``is_actual`` 1) and estimates for new ones stay apart.
     """
     r = _recommender(spark, folder)
-    return bt.calibration(r.union_actual_predicted(), bt.next_order_items(r.future_universe_lines))
+    return bt.calibration_bands(r.scored_with(bt.next_order_items(r.future_universe_lines).select("customer_id", "items")))
 
 
 def product_demand_forecast(spark: SparkSession, folder: str, within_days: int = 20) -> DataFrame:
