@@ -33,10 +33,14 @@ def _recommender(spark: SparkSession, folder: str) -> Recommender:
     return Recommender(spark, table_path(folder, "receipt_lines"), table_path(folder, "product_traits"))
 
 
-def earlier_timing_model(spark: SparkSession, lines: str) -> PipelineModel:
-    """The timing classifier trained at an earlier cutoff, from no line after the as-of date; it isn't saved."""
-    earlier = tm.split_train_test(tm.TimingFeatures(spark, lines, EARLIER_CUTOFF, until=DEFAULT_AS_OF).feature_matrix())
-    return tm.train_timing_model(earlier.where(F.col("split") == "train"))
+def earlier_features(spark: SparkSession, lines: str) -> tm.TimingFeatures:
+    """Timing features at an earlier cutoff, from no line after the as-of date."""
+    return tm.TimingFeatures(spark, lines, EARLIER_CUTOFF, until=DEFAULT_AS_OF)
+
+
+def earlier_timing_model(earlier: tm.TimingFeatures) -> PipelineModel:
+    """The timing classifier trained at an earlier cutoff; it isn't saved."""
+    return tm.train_timing_model(tm.split_train_test(earlier.feature_matrix()).where(F.col("split") == "train"))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +134,7 @@ def timing_out_of_time_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     Training sees no line after the as-of date. The model is not saved, so the one that scoring jobs use stays.
     """
     lines = table_path(folder, "receipt_lines")
-    return tm.accuracy_by_class(tm.predict_timing(earlier_timing_model(spark, lines), tm.TimingFeatures(spark, lines, DEFAULT_AS_OF).feature_matrix()))
+    return tm.accuracy_by_class(tm.predict_timing(earlier_timing_model(earlier_features(spark, lines)), tm.TimingFeatures(spark, lines, DEFAULT_AS_OF).feature_matrix()))
 
 
 def modification_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,9 +267,12 @@ def product_demand_forecast(spark: SparkSession, folder: str, within_days: int =
     its expected number of buyers. Lines after the as-of date count only as what they then did.
     """
     lines = table_path(folder, "receipt_lines")
-    features = tm.TimingFeatures(spark, lines, DEFAULT_AS_OF, until=DEFAULT_AS_OF).feature_matrix(with_label=False)
-    expected_soon = tm.predict_timing(earlier_timing_model(spark, lines), features).where(F.col("predicted_class") == SOONEST_CLASS)
+    earlier = earlier_features(spark, lines)
     r = _recommender(spark, folder)
+    with r.fitting():
+        model = earlier_timing_model(earlier)
+    features = earlier.at(DEFAULT_AS_OF, until=DEFAULT_AS_OF).feature_matrix(with_label=False)
+    expected_soon = tm.predict_timing(model, features).where(F.col("predicted_class") == SOONEST_CLASS)
     soon = expected_soon.join(r.candidate_customers, "customer_id", "left_semi").select("customer_id").checkpoint()
     last_day = F.date_add(F.lit(DEFAULT_AS_OF), within_days)
     ordered = bt.next_order_items(r.future_universe_lines).where(F.col("day") <= last_day).join(soon, "customer_id", "left_semi")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import DEFAULT_AS_OF
-from basketcast.functions.columns import SEGMENTS, business_day, timing_text, value_segment
+from basketcast.functions.columns import SEGMENTS, business_day, date_side, timing_text, value_segment
 from basketcast.operators import timing_features as tf
 from basketcast.operators.cleaning import purchase_lines
 from basketcast.operators.kmeans import fit_kmeans_1d, label_1d
@@ -52,12 +52,26 @@ class TimingFeatures:
 
     def __init__(self, spark: SparkSession, lines_path: str, cutoff: date = DEFAULT_AS_OF, rfm_clusters: int = 3, until: date | None = None):
         self.spark = spark
+        self.lines_path = lines_path
         self.cutoff = cutoff
+        self.until = until
         self.k = rfm_clusters
         self.raw = read_receipt_lines(spark, lines_path, required=TIMING_INPUT_COLUMNS)
         if until is not None:
             self.raw = self.raw.where(business_day("business_date") <= F.lit(until))
 
+    def at(self, cutoff: date, until: date) -> TimingFeatures:
+        """The features at another cutoff, from no line after ``until``.
+
+        If the (customer, day) totals of this one are there and reach so far, the receipt lines aren't read again.
+        """
+        other = TimingFeatures(self.spark, self.lines_path, cutoff, self.k, until)
+        if "daily" in self.__dict__ and (self.until is None or until <= self.until):
+            other.__dict__["daily"] = self.daily.where(F.col("day") <= F.lit(until)).withColumn("side", date_side("day", cutoff))
+            if cutoff == self.cutoff <= until:  # the same history has the same value clusters
+                other.__dict__["rfm_centres"] = self.rfm_centres
+        return other
+
     @cached_property
     def lines(self) -> DataFrame:
         return purchase_lines(self.raw, self.cutoff)
