@@ -273,10 +273,10 @@ def product_demand_forecast(spark: SparkSession, folder: str, within_days: int =
         model = earlier_timing_model(earlier)
     features = earlier.at(DEFAULT_AS_OF, until=DEFAULT_AS_OF).feature_matrix(with_label=False)
     expected_soon = tm.predict_timing(model, features).where(F.col("predicted_class") == SOONEST_CLASS)
-    soon = expected_soon.join(r.candidate_customers, "customer_id", "left_semi").select("customer_id").checkpoint()
+    soon = expected_soon.join(r.rated_customers, "customer_id", "left_semi").select("customer_id").checkpoint()
     last_day = F.date_add(F.lit(DEFAULT_AS_OF), within_days)
     ordered = bt.next_order_items(r.future_universe_lines).where(F.col("day") <= last_day).join(soon, "customer_id", "left_semi")
-    expected = r.union_actual_predicted(customers=soon).groupBy("product_code").agg(F.sum("score").alias("expected"))
+    expected = r.score_totals(soon).withColumnRenamed("score", "expected")
     actual = ordered.select(F.explode("items").alias("product_code")).groupBy("product_code").agg(F.count(F.lit(1)).alias("actual"))
     return (
         r.universe.select("product_code")

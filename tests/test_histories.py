@@ -1,6 +1,7 @@
 """Each customer's history in one row, and the steps that read it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketcast.operators.baskets import customer_histories
 from basketcast.plans import jobs
@@ -29,3 +30,9 @@ def test_history_of_a_customer_with_most_orders(spark):
 def test_best_ten_are_ranked_where_the_customer_is(recommender):
     found = plan(recommender.recommendations(n=10))
     assert not any(step in found for step in ("Window", "Union", "Join", "Aggregate"))
+
+
+def test_score_totals_add_up_every_score(recommender):
+    some = recommender.rated_customers.orderBy("customer_id").limit(20).select("customer_id").checkpoint()
+    wanted = {r["product_code"]: r["s"] for r in recommender.union_actual_predicted(customers=some).groupBy("product_code").agg(F.sum("score").alias("s")).collect()}
+    assert {r["product_code"]: r["score"] for r in recommender.score_totals(some).collect()} == pytest.approx(wanted)
