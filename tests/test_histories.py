@@ -36,3 +36,9 @@ def test_score_totals_add_up_every_score(recommender):
     some = recommender.rated_customers.orderBy("customer_id").limit(20).select("customer_id").checkpoint()
     wanted = {r["product_code"]: r["s"] for r in recommender.union_actual_predicted(customers=some).groupBy("product_code").agg(F.sum("score").alias("s")).collect()}
     assert {r["product_code"]: r["score"] for r in recommender.score_totals(some).collect()} == pytest.approx(wanted)
+
+
+def test_ratios_are_ranked_without_a_shuffle(recommender):
+    ranked = recommender.ranked_by_ratio([0.0, 1.0], 10, new=False)
+    assert "Window" not in plan(ranked)
+    assert ranked.agg(F.max("rank")).first()[0] == 10
