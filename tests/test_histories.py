@@ -42,3 +42,8 @@ def test_ratios_are_ranked_without_a_shuffle(recommender):
     ranked = recommender.ranked_by_ratio([0.0, 1.0], 10, new=False)
     assert "Window" not in plan(ranked)
     assert ranked.agg(F.max("rank")).first()[0] == 10
+
+
+def test_a_class_is_ranked_after_one_join(recommender):
+    some = recommender.rated_customers.select("customer_id").limit(5).checkpoint()
+    assert plan(recommender.recommendations(customers=some)).count("Join") == 1
