@@ -47,3 +47,7 @@ def test_ratios_are_ranked_without_a_shuffle(recommender):
 def test_a_class_is_ranked_after_one_join(recommender):
     some = recommender.rated_customers.select("customer_id").limit(5).checkpoint()
     assert plan(recommender.recommendations(customers=some)).count("Join") == 1
+
+
+def test_new_items_need_no_join(recommender):
+    assert "Join" not in plan(recommender.best_unseen(0.5, 10))
