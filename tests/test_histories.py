@@ -51,3 +51,7 @@ def test_a_class_is_ranked_after_one_join(recommender):
 
 def test_new_items_need_no_join(recommender):
     assert "Join" not in plan(recommender.best_unseen(0.5, 10))
+
+
+def test_customers_carry_their_content_scores(recommender):
+    assert "Join" not in plan(recommender.candidate_customers)
