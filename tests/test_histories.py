@@ -55,3 +55,8 @@ def test_new_items_need_no_join(recommender):
 
 def test_customers_carry_their_content_scores(recommender):
     assert "Join" not in plan(recommender.candidate_customers)
+
+
+def test_fit_reads_the_histories(recommender):
+    assert recommender.cocluster.rounds > 0
+    assert "ratings" in recommender.histories.columns and "Join" not in plan(recommender.kept_ratings)
