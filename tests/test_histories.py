@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from basketcast.operators.backtest import recommendation_baskets
 from basketcast.operators.baskets import customer_histories
 from basketcast.plans import jobs
 
@@ -60,3 +61,8 @@ def test_customers_carry_their_content_scores(recommender):
 def test_fit_reads_the_histories(recommender):
     assert recommender.cocluster.rounds > 0
     assert "ratings" in recommender.histories.columns and "Join" not in plan(recommender.kept_ratings)
+
+
+def test_baskets_take_one_grouping(recommender):
+    found = plan(recommendation_baskets(recommender.recommendations(n=10)))
+    assert found.count("Aggregate") == 1 and "Window" not in found and "Join" not in found
