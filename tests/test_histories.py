@@ -66,3 +66,8 @@ def test_fit_reads_the_histories(recommender):
 def test_baskets_take_one_grouping(recommender):
     found = plan(recommendation_baskets(recommender.recommendations(n=10)))
     assert found.count("Aggregate") == 1 and "Window" not in found and "Join" not in found
+
+
+def test_full_ranking_regroups_no_ratings(recommender):
+    found = plan(recommender.recommendations())
+    assert "Aggregate" not in found and "Join" not in found
